@@ -149,19 +149,25 @@ def taxonomy_categories(taxonomy: DataFrame, max_rows: int = 10_000) -> list[int
 
 def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
                    key: str = "doc_id", text_col: str = "text",
-                   max_chars: int = DEFAULT_MAX_CHARS, use_map: bool | None = None) -> DataFrame:
+                   max_chars: int = DEFAULT_MAX_CHARS, use_map: bool | None = None,
+                   summarizer=None) -> DataFrame:
     """Exactly one verdict per text row.
 
     Blank texts (tested on the whole text) get the catch-all category at
-    confidence 1.0 and status ``empty``. Others are cut to ``max_chars`` code
-    points and scored by the lexicon; their status is ``ok``. The category
-    name comes from the taxonomy.
+    confidence 1.0 and status ``empty``. Others are optionally summarized
+    (``summarizer`` maps (key, text) rows to (key, text) rows), cut to
+    ``max_chars`` code points and scored by the lexicon; their status is
+    ``ok``. The category name comes from the taxonomy.
     """
     clean, _ = normalize_lexicon(lexicon, taxonomy)
     categories = taxonomy_categories(taxonomy)
-    blank = T.is_blank(text_col)
-    capped = texts.select(key, blank.alias("_blank"),
-                          T.limit_chars(text_col, max_chars).alias("_capped"))
+    flagged = texts.select(key, F.col(text_col).alias("_text"), T.is_blank(text_col).alias("_blank"))
+    if summarizer is not None:
+        shortened = summarizer(flagged.where(~F.col("_blank")).select(
+            key, F.col("_text").alias("text")))
+        flagged = (shortened.select(key, F.col("text").alias("_text"), F.lit(False).alias("_blank"))
+                   .unionByName(flagged.where(F.col("_blank"))))
+    capped = flagged.select(key, "_blank", T.limit_chars("_text", max_chars).alias("_capped"))
     scored = lexicon_verdicts(capped, clean, categories, key=key, text_col="_capped",
                               use_map=use_map)
     verdicts = scored.select(

@@ -154,7 +154,7 @@ def word_budget(units: DataFrame, max_words: int = DEFAULT_MAX_WORDS) -> DataFra
     p = (distinct_units(pages(units).where(F.col("pos").isNotNull()))
          .select("file_id", "pos", F.coalesce(F.col("text"), F.lit("")).alias("text"))
          .select("file_id", "pos",
-                 (F.col("pos") >> BLOCK_BITS).alias("block"),
+                 F.shiftright(F.col("pos"), BLOCK_BITS).alias("block"),
                  T.word_count("text").alias("w"),
                  (F.length("text") > 0).alias("nonempty"),
                  T.starts_with_word("text").alias("s"),

@@ -15,8 +15,12 @@ TABLES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
 def table_schema(spark: SparkSession, root: str, name: str):
     return read_table(spark, root, name).schema
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
