@@ -57,9 +57,15 @@ def limit_words(text: Column | str, max_words: int) -> tuple[Column, Column]:
     otherwise the text is returned untouched, spacing included.
     """
     t = _col(text)
-    shortened = F.coalesce(word_count(t) > F.lit(max_words), F.lit(False))
-    capped = F.when(shortened, F.array_join(F.slice(words(t), 1, max_words), " ")).otherwise(t)
-    return capped, shortened
+    if max_words <= 0:
+        shortened = F.coalesce(t.rlike(NON_WS), F.lit(False))
+        return F.when(shortened, F.lit("")).otherwise(t), shortened
+    # The first max_words words and the start of one more: the regex stops
+    # there, so a long text is never scanned to its end.
+    head = f"^{WS}*((?:{NON_WS}+{WS}+){{{max_words - 1}}}{NON_WS}+){WS}+{NON_WS}"
+    shortened = F.coalesce(t.rlike(head), F.lit(False))
+    capped = F.when(shortened, F.regexp_replace(F.regexp_extract(t, head, 1), f"{WS}+", " "))
+    return capped.otherwise(t), shortened
 
 
 def limit_chars(text: Column | str, max_chars: int) -> Column:

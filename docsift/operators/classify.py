@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import text as T
+from docsift.operators.dimensions import small
 
 FALLBACK_CATEGORY = 4
 BLANK_EXPLANATION = "Document vide"
@@ -41,7 +42,7 @@ def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame) -> tuple[DataFram
     known = taxonomy.select("category_id").distinct().withColumn("_known", F.lit(True))
     marked = (lexicon
               .withColumn("term_clean", F.lower(T.strip_ws("term")))
-              .join(F.broadcast(known), "category_id", "left")
+              .join(small(known), "category_id", "left")
               .withColumn(
                   "reason",
                   F.when(F.col("term").isNull(), "null_term")
@@ -176,6 +177,6 @@ def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
         .otherwise(F.col("category_id")).alias("category_id"),
         F.when(F.col("_blank"), F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
         F.when(F.col("_blank"), F.lit("empty")).otherwise(F.lit("ok")).alias("status"))
-    names = F.broadcast(taxonomy.select("category_id", "category"))
+    names = small(taxonomy.select("category_id", "category"))
     return verdicts.join(names, "category_id", "left").select(
         key, "category_id", "category", "confidence", "status")

@@ -1,0 +1,21 @@
+"""Small dimension tables (taxonomy, lexicon, vectors) joined by broadcast.
+
+A broadcast copies a table to every executor, so it is used only after the
+table's size is checked: ``small`` counts at most ``max_rows + 1`` rows and
+returns a broadcast hint below the bound. A larger table is returned as it
+is, and Spark joins it with a shuffle instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``table`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    if table.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(table)
+    return table

@@ -22,8 +22,14 @@ LATE_AFTER_SECONDS = 3600
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per event_id; copies of a delivery are identical."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id; copies of a delivery are identical.
+
+    A stream keeps only event ids in its deduplication state. A table uses a
+    plain ``distinct``, a hash aggregate with no per-key buffer.
+    """
+    if events.isStreaming:
+        return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def _last_event() -> Column:
@@ -84,12 +90,15 @@ def distinct_paths_per_folder(events: DataFrame, rsd: float = 0.01) -> DataFrame
 
     HyperLogLog++ sketches merge across partitions, so a folder holding most
     of the feed never gathers its paths in one task. ``rsd`` 0.01 keeps the
-    estimate within 2% about 95% of the time.
+    estimate within 2% about 95% of the time. Repeated deliveries are
+    dropped first (a shuffle on event_id), so the per-folder aggregate has no
+    distinct aggregate: each map task sends one sketch per folder.
     """
-    with_folder = events.select(P.top_folder("path").alias("folder"), "path", "event_id")
+    with_folder = dedup_events(events.select("event_id", "path")).select(
+        P.top_folder("path").alias("folder"), "path")
     return with_folder.groupBy("folder").agg(
         F.approx_count_distinct("path", rsd).alias("paths"),
-        F.count_distinct("event_id").alias("events"))
+        F.count(F.lit(1)).alias("events"))
 
 
 def latest_change(events: DataFrame) -> DataFrame:

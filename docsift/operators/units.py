@@ -29,8 +29,13 @@ BLOCK_BITS = 16
 
 
 def distinct_units(units: DataFrame) -> DataFrame:
-    """Units with copies removed (rows equal in file_id and pos are copies)."""
-    return units.dropDuplicates(["file_id", "pos"])
+    """Units with copies removed.
+
+    Rows equal in file_id and pos are copies, so a plain ``distinct`` over the
+    selected columns removes them; it hashes and aggregates without the sort
+    that keeping the first of each key would need.
+    """
+    return units.distinct()
 
 
 def pages(units: DataFrame) -> DataFrame:
@@ -200,7 +205,7 @@ def word_budget(units: DataFrame, max_words: int = DEFAULT_MAX_WORDS) -> DataFra
 def validate_units(units: DataFrame) -> DataFrame:
     """Per file: distinct units, error rows, first and last pos, numbering gaps.
 
-    Copies are removed first (shuffle on file_id and pos, so one huge file is
+    Copies are removed first (a shuffle on every column, so one huge file is
     spread over many tasks); the per-file figures are then plain aggregates.
     """
     distinct = units.dropDuplicates()
@@ -236,8 +241,8 @@ def decode_errors_by_source(units: DataFrame, files: DataFrame) -> DataFrame:
                            .alias("source"))
     return (per_file.join(sources, "file_id")
             .groupBy("source", "unit_kind").agg(
-                F.count_distinct("file_id").alias("files"),
-                F.count_distinct(F.when(F.col("_unreadable"), F.col("file_id"))).alias("unreadable_files"),
+                F.count(F.lit(1)).alias("files"),
+                F.count(F.when(F.col("_unreadable"), 1)).alias("unreadable_files"),
                 F.coalesce(F.sum("_failed"), F.lit(0)).cast("long").alias("failed_units")))
 
 

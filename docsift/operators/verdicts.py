@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsift.functions import paths as P
+from docsift.operators.dimensions import small
 
 # Statuses whose file is copied into a category folder. The two fallbacks
 # (empty, model_error) claim the catch-all category at confidence 1.0.
@@ -75,9 +76,9 @@ def split_sides(latest: DataFrame) -> DataFrame:
 def lookup_category(verdicts: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Adds the taxonomy name; an unknown or null id sets invalid_category.
 
-    The taxonomy is a small dimension table and is broadcast.
+    The taxonomy is a small dimension table; it is broadcast once its size is checked.
     """
-    names = F.broadcast(taxonomy.select("category_id", F.col("category").alias("_name")))
+    names = small(taxonomy.select("category_id", F.col("category").alias("_name")))
     joined = verdicts.join(names, "category_id", "left")
     return (joined
             .withColumn("category", F.col("_name"))

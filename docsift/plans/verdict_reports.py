@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docsift.functions import paths as P
 from docsift.operators import events as E
 from docsift.operators import verdicts as V
+from docsift.operators.dimensions import small
 from docsift.tables import read_table
 
 SORTED_BASE = "/sorted"
@@ -32,7 +33,7 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("status").isin(*V.FALLBACKS), 1)).alias("fallbacks"),
         F.avg(F.when(F.col("status") == "ok", F.col("confidence"))).alias("mean_confidence"))
     taxonomy = read_table(spark, root, "taxonomy").select("category_id", "category")
-    return (F.broadcast(taxonomy).join(counts, "category_id", "left")
+    return (taxonomy.join(counts, "category_id", "left")
             .select("category_id", "category",
                     F.coalesce("files", F.lit(0)).cast("long").alias("files"),
                     F.coalesce("fallbacks", F.lit(0)).cast("long").alias("fallbacks"),
@@ -76,7 +77,7 @@ def _accepted_files(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "doc_files").select("file_id", "path")
     names = V.category_names(read_table(spark, root, "taxonomy"))
     return (V.accepted(_latest(spark, root)).join(files, "file_id")
-            .join(F.broadcast(names), "category_id"))
+            .join(small(names), "category_id"))
 
 
 def destination_path(spark: SparkSession, root: str, base: str = SORTED_BASE) -> DataFrame:
