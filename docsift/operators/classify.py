@@ -7,48 +7,51 @@ to the lowest category id, and the confidence is the winner's share of all
 points. A text that matches nothing falls back to the catch-all category
 with no confidence.
 
-Scoring is a projection: the cleaned lexicon, whose size is checked first,
-is folded into one map literal, so each text is scored where it is read,
-with no explode and no shuffle. A lexicon above the bound is joined to the
-exploded tokens instead.
+Scoring explodes each capped text into tokens, probes the broadcast
+lexicon (its size checked first) and sums the weights per text in one
+aggregate that Spark combines map-side; only a few numbers per text are
+shuffled. The taxonomy is read once into the driver (a bounded collect) and
+enters the plan as literals: the list of known ids and the id-to-name map.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import text as T
 from docsift.operators.dimensions import small
+from docsift.session import spread
 
 FALLBACK_CATEGORY = 4
 BLANK_EXPLANATION = "Document vide"
 ERROR_EXPLANATION = "Erreur de classification"
 DEFAULT_MAX_CHARS = 4000
-# Largest cleaned lexicon folded into a map literal; above it, a join.
-MAX_MAP_TERMS = 50_000
+# Up to this many categories, per-text sums are one aggregate with a column
+# per category; above it, sums are grouped by (text, category) first.
+MAX_PIVOT_CATEGORIES = 64
 
 
-def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame,
+                      categories: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean a lexicon; return (clean rows, dropped rows with a reason).
 
     Terms are stripped of whitespace at both ends and lower-cased. Rows with
     a null or empty term, a null weight or a category missing from the
     taxonomy are dropped; a repeated (category, term) keeps its largest
-    weight.
+    weight. The taxonomy's ids (``categories``, read once by the caller
+    when known) become a literal list, so no join is needed.
     """
-    known = taxonomy.select("category_id").distinct().withColumn("_known", F.lit(True))
+    ids = categories if categories is not None else taxonomy_categories(taxonomy)
     marked = (lexicon
               .withColumn("term_clean", F.lower(T.strip_ws("term")))
-              .join(small(known), "category_id", "left")
+              .withColumn("_known", F.col("category_id").isin(*ids) if ids else F.lit(False))
               .withColumn(
                   "reason",
                   F.when(F.col("term").isNull(), "null_term")
                   .when(F.col("term_clean") == "", "empty_term")
                   .when(F.col("weight").isNull(), "null_weight")
-                  .when(F.col("_known").isNull(), "unknown_category")))
+                  .when(~F.coalesce(F.col("_known"), F.lit(False)), "unknown_category")))
     dropped = marked.where(F.col("reason").isNotNull()).select(
         "category_id", "term", "weight", "reason")
     clean = (marked.where(F.col("reason").isNull())
@@ -57,77 +60,50 @@ def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame) -> tuple[DataFram
     return clean, dropped
 
 
-def _lexicon_map(clean: DataFrame, categories: list[int]) -> Column | None:
-    """Map literal term -> [weight per category..., hit flag per category...]."""
-    if clean.limit(MAX_MAP_TERMS + 1).count() > MAX_MAP_TERMS:
-        return None
-    index = {c: i for i, c in enumerate(categories)}
-    k = len(categories)
-    vectors: dict[str, list[int]] = {}
-    for row in clean.collect():
-        vec = vectors.setdefault(row["term"], [0] * (2 * k))
-        i = index[row["category_id"]]
-        vec[i] += int(row["weight"])
-        vec[k + i] = 1
-    payload = json.dumps(vectors, ensure_ascii=False)
-    return F.from_json(F.lit(payload), "map<string,array<bigint>>")
-
-
-def _score_with_map(df: DataFrame, token_col: Column, lex_map: Column,
-                    categories: list[int], fallback: int) -> DataFrame:
-    k = len(categories)
-    zeros = F.array(*[F.lit(0).cast("long") for _ in range(2 * k)])
-    cats = F.array(*[F.lit(c).cast("long") for c in categories])
-    hits = F.filter(F.transform(token_col, lambda t: F.try_element_at(lex_map, t)),
-                    lambda v: v.isNotNull())
-    sums = F.aggregate(hits, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-    entries = F.filter(
-        F.transform(F.sequence(F.lit(1), F.lit(k)),
-                    lambda i: F.struct(F.element_at(cats, i).alias("cat"),
-                                       F.element_at(sums, i).alias("score"),
-                                       F.element_at(sums, i + k).alias("hits"))),
-        lambda e: e["hits"] > 0)
-    best = F.array_max(F.transform(F.col("_entries"),
-                                   lambda e: F.struct(e["score"].alias("s"), (-e["cat"]).alias("c"))))
-    total = F.aggregate(F.col("_entries"), F.lit(0).cast("long"), lambda a, e: a + e["score"])
-    # Each step refers to the previous one by name, so the tokens are
-    # extracted once per row rather than once per derived column.
-    return (df.withColumn("_entries", entries)
-            .withColumn("_best", best)
-            .withColumn("_total", total)
-            .withColumn("_matched", F.size("_entries") > 0)
-            .withColumn("category_id", F.when(F.col("_matched"), -F.col("_best.c"))
-                        .otherwise(F.lit(fallback).cast("long")))
-            .withColumn("confidence", F.when(F.col("_matched"), F.try_divide(
-                F.col("_best.s").cast("double"), F.col("_total").cast("double"))))
-            .drop("_entries", "_best", "_total", "_matched"))
-
-
-def _score_with_join(df: DataFrame, key: str, text_col: str, token_col: Column,
-                     clean: DataFrame, fallback: int) -> DataFrame:
-    exploded = df.select(key, F.explode(token_col).alias("term"))
-    scores = (exploded.join(clean, "term")
-              .groupBy(key, "category_id").agg(F.sum("weight").alias("score")))
-    best = (scores.groupBy(key)
-            .agg(F.max(F.struct(F.col("score").alias("s"), (-F.col("category_id")).alias("c")))
-                 .alias("_best"), F.sum("score").alias("_total")))
-    return (df.drop(text_col).join(best, key, "left")
-            .withColumn("category_id", F.coalesce(-F.col("_best.c"), F.lit(fallback).cast("long")))
-            .withColumn("confidence", F.try_divide(F.col("_best.s").cast("double"),
-                                                   F.col("_total").cast("double")))
-            .drop("_best", "_total"))
-
-
 def lexicon_verdicts(texts: DataFrame, clean_lexicon: DataFrame, categories: list[int],
                      key: str = "doc_id", text_col: str = "text",
-                     fallback: int = FALLBACK_CATEGORY,
-                     use_map: bool | None = None) -> DataFrame:
-    """Score each text row with a cleaned lexicon; adds category_id, confidence."""
-    token_col = T.tokens(F.col(text_col))
-    lex_map = _lexicon_map(clean_lexicon, categories) if use_map is not False else None
-    if lex_map is not None:
-        return _score_with_map(texts, token_col, lex_map, categories, fallback)
-    return _score_with_join(texts, key, text_col, token_col, clean_lexicon, fallback)
+                     fallback: int = FALLBACK_CATEGORY, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Score each text row with a cleaned lexicon: (key, *carry, category_id, confidence).
+
+    Tokens are exploded and joined to the lexicon, whose size is checked
+    before it is broadcast, so each lookup is a hash probe inside the scan's
+    stage. The per-text sums are one ``groupBy(key)``: a sum and a hit count
+    per category, combined map-side, so a shuffle carries one small row per
+    text and a task, never the text or its tokens. With more categories than
+    ``MAX_PIVOT_CATEGORIES`` the sums are grouped by (key, category) first.
+    Columns in ``carry`` (one value per key) are kept.
+    """
+    terms = small(clean_lexicon.select("term", "category_id", "weight"))
+    tokens = texts.select(key, *carry, F.explode_outer(T.tokens(F.col(text_col))).alias("term"))
+    hits = tokens.join(terms, "term", "left")
+    kept = [F.max(c).alias(c) for c in carry]
+    if len(categories) <= MAX_PIVOT_CATEGORIES:
+        sums = [F.sum(F.when(F.col("category_id") == c, F.col("weight"))).alias(f"_s{i}")
+                for i, c in enumerate(categories)]
+        counts = [F.count(F.when(F.col("category_id") == c, 1)).alias(f"_h{i}")
+                  for i, c in enumerate(categories)]
+        per_text = hits.groupBy(key).agg(*kept, *sums, *counts)
+        entries = [F.when(F.col(f"_h{i}") > 0, F.struct(F.col(f"_s{i}").alias("s"),
+                                                        F.lit(-c).cast("long").alias("c")))
+                   for i, c in enumerate(categories)]
+        best = F.greatest(*entries) if len(entries) > 1 else (entries[0] if entries else F.lit(None))
+        total = sum((F.when(F.col(f"_h{i}") > 0, F.coalesce(F.col(f"_s{i}"), F.lit(0)))
+                     .otherwise(F.lit(0)) for i in range(len(categories))), F.lit(0))
+        scored = per_text.select(key, *carry, best.alias("_best"), total.alias("_total"))
+    else:
+        per_pair = hits.groupBy(key, "category_id").agg(
+            *kept, F.sum("weight").alias("_score"))
+        scored = per_pair.groupBy(key).agg(
+            *kept,
+            F.max(F.when(F.col("category_id").isNotNull(), F.struct(
+                F.col("_score").alias("s"), (-F.col("category_id")).alias("c")))).alias("_best"),
+            F.sum("_score").alias("_total"))
+    matched = F.col("_best").isNotNull()
+    return scored.select(
+        key, *carry,
+        F.when(matched, -F.col("_best.c")).otherwise(F.lit(fallback)).cast("long").alias("category_id"),
+        F.when(matched, F.try_divide(F.col("_best.s").cast("double"),
+                                     F.col("_total").cast("double"))).alias("confidence"))
 
 
 def blank_verdicts(texts: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,18 +116,30 @@ def blank_verdicts(texts: DataFrame, key: str = "doc_id", text_col: str = "text"
                     F.lit("empty").alias("status")))
 
 
-def taxonomy_categories(taxonomy: DataFrame, max_rows: int = 10_000) -> list[int]:
-    """Category ids of a taxonomy, which must be a small dimension table."""
-    rows = taxonomy.select("category_id").distinct().limit(max_rows + 1).collect()
+def taxonomy_names(taxonomy: DataFrame, max_rows: int = 10_000) -> dict[int, str]:
+    """Category id to name of a taxonomy, which must be a small dimension table."""
+    rows = taxonomy.select("category_id", "category").limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"taxonomy has more than {max_rows} categories")
-    return sorted(int(r[0]) for r in rows if r[0] is not None)
+    return {int(r[0]): r[1] for r in rows if r[0] is not None}
+
+
+def taxonomy_categories(taxonomy: DataFrame, max_rows: int = 10_000) -> list[int]:
+    """Category ids of a taxonomy, which must be a small dimension table."""
+    return sorted(taxonomy_names(taxonomy, max_rows))
+
+
+def category_name(names: dict[int, str], category_id: Column) -> Column:
+    """The name of an id from a map literal built from the taxonomy."""
+    if not names:
+        return F.lit(None).cast("string")
+    pairs = [x for cid, name in sorted(names.items()) for x in (F.lit(cid).cast("long"), F.lit(name))]
+    return F.try_element_at(F.create_map(*pairs), category_id)
 
 
 def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
                    key: str = "doc_id", text_col: str = "text",
-                   max_chars: int = DEFAULT_MAX_CHARS, use_map: bool | None = None,
-                   summarizer=None) -> DataFrame:
+                   max_chars: int = DEFAULT_MAX_CHARS, summarizer=None) -> DataFrame:
     """Exactly one verdict per text row.
 
     Blank texts (tested on the whole text) get the catch-all category at
@@ -160,8 +148,11 @@ def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
     ``max_chars`` code points and scored by the lexicon; their status is
     ``ok``. The category name comes from the taxonomy.
     """
-    clean, _ = normalize_lexicon(lexicon, taxonomy)
-    categories = taxonomy_categories(taxonomy)
+    names = taxonomy_names(taxonomy)
+    categories = sorted(names)
+    clean, _ = normalize_lexicon(lexicon, taxonomy, categories)
+    # Scoring is CPU work on each text: spread a table read as few splits.
+    texts = spread(texts)
     flagged = texts.select(key, F.col(text_col).alias("_text"), T.is_blank(text_col).alias("_blank"))
     if summarizer is not None:
         shortened = summarizer(flagged.where(~F.col("_blank")).select(
@@ -170,13 +161,13 @@ def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
                    .unionByName(flagged.where(F.col("_blank"))))
     capped = flagged.select(key, "_blank", T.limit_chars("_text", max_chars).alias("_capped"))
     scored = lexicon_verdicts(capped, clean, categories, key=key, text_col="_capped",
-                              use_map=use_map)
+                              carry=("_blank",))
     verdicts = scored.select(
         key,
         F.when(F.col("_blank"), F.lit(FALLBACK_CATEGORY).cast("long"))
         .otherwise(F.col("category_id")).alias("category_id"),
         F.when(F.col("_blank"), F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
         F.when(F.col("_blank"), F.lit("empty")).otherwise(F.lit("ok")).alias("status"))
-    names = small(taxonomy.select("category_id", "category"))
-    return verdicts.join(names, "category_id", "left").select(
-        key, "category_id", "category", "confidence", "status")
+    return verdicts.select(key, "category_id",
+                           category_name(names, F.col("category_id")).alias("category"),
+                           "confidence", "status")

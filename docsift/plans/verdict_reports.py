@@ -21,8 +21,15 @@ SORTED_BASE = "/sorted"
 REVIEW_SIZE = 20
 
 
-def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return V.latest_verdicts(read_table(spark, root, "verdict_log"))
+def _latest(spark: SparkSession, root: str,
+            columns=("run_id", "category_id", "confidence", "status")) -> DataFrame:
+    """Latest verdict per file, carrying only the columns a report needs.
+
+    The reduction is a max over a struct, which Parquet pruning cannot see
+    into, so the struct is kept to the needed columns.
+    """
+    log = read_table(spark, root, "verdict_log").select("file_id", *columns)
+    return V.latest_verdicts(log, columns)
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +146,8 @@ FROM ranked WHERE rank <= 20
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Each file's latest verdict on the accepted or the rejected side."""
-    return V.split_sides(_latest(spark, root)).select("file_id", "status", "side")
+    return V.split_sides(_latest(spark, root, ("run_id", "status"))).select(
+        "file_id", "status", "side")
 
 
 SPLIT_REJECTS_SQL = """
@@ -176,7 +184,7 @@ def status_by_format(spark: SparkSession, root: str) -> DataFrame:
     """Counts of latest outcome per file suffix; files never run are not_run."""
     files = read_table(spark, root, "doc_files").select(
         "file_id", F.coalesce(P.suffix("path"), F.lit("none")).alias("ext"))
-    latest = _latest(spark, root).select("file_id", "status")
+    latest = _latest(spark, root, ("run_id", "status")).select("file_id", "status")
     return (files.join(latest, "file_id", "left")
             .select("ext", F.coalesce("status", F.lit("not_run")).alias("status"))
             .groupBy("ext", "status").agg(F.count(F.lit(1)).alias("files")))
@@ -250,7 +258,7 @@ def resume_unfinished_triage(spark: SparkSession, root: str) -> DataFrame:
     """Listed PDF and Word files never logged, or whose latest run should be retried."""
     files = read_table(spark, root, "doc_files").select("file_id", "path")
     listed = files.where(P.suffix("path").isin(*P.FOLDER_SUFFIXES))
-    latest = _latest(spark, root).select("file_id", "status")
+    latest = _latest(spark, root, ("run_id", "status")).select("file_id", "status")
     return V.unfinished(listed, latest).select("file_id", "path", "reason")
 
 
@@ -271,7 +279,7 @@ WHERE l.file_id IS NULL OR l.status IN ('model_error', 'missing')
 
 def retriage_modified_files(spark: SparkSession, root: str) -> DataFrame:
     """Files changed in the inbox after their latest logged verdict."""
-    latest = _latest(spark, root).select("file_id", "logged_at")
+    latest = _latest(spark, root, ("run_id", "logged_at")).select("file_id", "logged_at")
     files = read_table(spark, root, "doc_files").select("file_id", "path")
     changes = E.latest_change(E.dedup_events(read_table(spark, root, "file_events")))
     return (latest.join(files, "file_id").join(changes, "path")
