@@ -14,7 +14,8 @@ from docsift.functions import text as T
 from docsift.operators import classify as C
 from docsift.operators import prompts as PR
 from docsift.operators import sentences as S
-from docsift.session import spread
+from docsift.session import run_dir, spread
+from docsift.sinks import results as RS
 from docsift.tables import read_table
 
 MAX_CHARS = C.DEFAULT_MAX_CHARS
@@ -71,11 +72,17 @@ FROM verdicts v LEFT JOIN taxonomy t USING (category_id)
 """
 
 
-def normalize_lexicon(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned lexicon: trimmed lower-case terms, largest weight per pair."""
-    clean, _ = C.normalize_lexicon(read_table(spark, root, "lexicon"),
-                                   read_table(spark, root, "taxonomy"))
-    return clean
+def normalize_lexicon(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaned lexicon: trimmed lower-case terms, largest weight per pair.
+
+    The clean table is written to ``out/lexicon`` and every dropped row, with
+    its reason, to ``out/quarantine``.
+    """
+    clean, dropped = C.normalize_lexicon(read_table(spark, root, "lexicon"),
+                                         read_table(spark, root, "taxonomy"))
+    out = out or run_dir(spark, "lexicon")
+    RS.write_table(dropped, f"{out}/quarantine")
+    return RS.store(spark, clean, f"{out}/lexicon")
 
 
 NORMALIZE_LEXICON_SQL = f"""

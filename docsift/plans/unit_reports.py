@@ -14,6 +14,8 @@ from docsift.functions import paths as P
 from docsift.functions.text import NON_WS
 from docsift.operators import extract as X
 from docsift.operators import units as U
+from docsift.session import run_dir
+from docsift.sinks import results as RS
 from docsift.tables import read_table
 
 MAX_PAGES = U.DEFAULT_MAX_PAGES
@@ -50,9 +52,16 @@ GROUP BY file_id
 """
 
 
-def validate_units(spark: SparkSession, root: str) -> DataFrame:
-    """Per file: distinct units, error rows, pos range and numbering gaps."""
-    return U.validate_units(_units(spark, root).drop("decoded_at")).select(
+def validate_units(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per file: distinct units, error rows, pos range and numbering gaps.
+
+    Writes the deduplicated unit table (``units``) and its error rows
+    (``quarantine``) under ``out``, then reports from the written table.
+    """
+    out = out or run_dir(spark, "validated-units")
+    deduped = RS.store(spark, read_table(spark, root, "doc_units").distinct(), f"{out}/units")
+    RS.write_table(U.error_units(deduped), f"{out}/quarantine")
+    return U.validate_units(deduped.drop("decoded_at")).select(
         "file_id", "unit_kind", F.col("units").cast("long"), F.col("error_rows").cast("long"),
         "first_pos", "last_pos", F.col("gaps").cast("long"))
 

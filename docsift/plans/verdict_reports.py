@@ -15,6 +15,9 @@ from docsift.functions import paths as P
 from docsift.operators import events as E
 from docsift.operators import verdicts as V
 from docsift.operators.dimensions import small
+from docsift.session import run_dir
+from docsift.sinks import results as RS
+from docsift.sinks import versions as VS
 from docsift.tables import read_table
 
 SORTED_BASE = "/sorted"
@@ -144,10 +147,19 @@ FROM ranked WHERE rank <= 20
 """
 
 
-def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Each file's latest verdict on the accepted or the rejected side."""
-    return V.split_sides(_latest(spark, root, ("run_id", "status"))).select(
-        "file_id", "status", "side")
+def split_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each file's latest verdict on the accepted or the rejected side.
+
+    The two sides are written as separate tables, ``out/accepted`` and
+    ``out/rejected``, from one stored split, so every file lands in exactly
+    one of them.
+    """
+    out = out or run_dir(spark, "split")
+    sides = RS.store(spark, V.split_sides(_latest(spark, root, ("run_id", "status"))).select(
+        "file_id", "status", "side"), f"{out}/sides")
+    for side in ("accepted", "rejected"):
+        RS.write_table(sides.where(F.col("side") == side), f"{out}/{side}")
+    return sides
 
 
 SPLIT_REJECTS_SQL = """
@@ -204,10 +216,20 @@ GROUP BY 1, 2
 """
 
 
-def upsert_latest_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """The current-verdict table after merging the whole log into an empty one."""
-    merged = V.upsert_latest(None, read_table(spark, root, "verdict_log"))
-    return merged.drop("run_ids")
+def upsert_latest_verdicts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the run log into the current-verdict table at ``table``.
+
+    The table is versioned: the merge reads the last committed version and
+    writes the next one. Merging the same log again, or logs in any order,
+    gives the same rows. Without ``table`` the log is merged into a new,
+    empty table.
+    """
+    table = table or run_dir(spark, "current-verdicts")
+    previous = VS.latest(spark, table)
+    current = spark.read.parquet(previous) if previous else None
+    merged = V.upsert_latest(current, read_table(spark, root, "verdict_log"))
+    written = VS.write_next(spark, merged, table)
+    return spark.read.parquet(written).drop("run_ids")
 
 
 UPSERT_LATEST_VERDICTS_SQL = """
@@ -254,11 +276,20 @@ FROM verdict_log v LEFT JOIN taxonomy t USING (category_id)
 """
 
 
-def resume_unfinished_triage(spark: SparkSession, root: str) -> DataFrame:
-    """Listed PDF and Word files never logged, or whose latest run should be retried."""
+def resume_unfinished_triage(spark: SparkSession, root: str,
+                             committed: DataFrame | None = None) -> DataFrame:
+    """Listed PDF and Word files never logged, or whose latest run should be retried.
+
+    ``committed`` holds (file_id, status) outcomes that a run after the log
+    has already committed (see ``docsift.plans.triage.triage_in_batches``);
+    they count as the newest run, so finished files are never redone.
+    """
     files = read_table(spark, root, "doc_files").select("file_id", "path")
     listed = files.where(P.suffix("path").isin(*P.FOLDER_SUFFIXES))
     latest = _latest(spark, root, ("run_id", "status")).select("file_id", "status")
+    if committed is not None:
+        newer = committed.select("file_id", "status")
+        latest = latest.join(newer, "file_id", "left_anti").unionByName(newer)
     return V.unfinished(listed, latest).select("file_id", "path", "reason")
 
 

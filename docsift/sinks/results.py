@@ -35,3 +35,14 @@ def write_table(rows: DataFrame, path: str) -> None:
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def store(spark: SparkSession, stage: DataFrame, path: str) -> DataFrame:
+    """Write a stage's output to the shared work folder and read it back.
+
+    Later stages then start from the written table: a lost executor costs
+    a re-read rather than a recomputation of everything before, and the
+    text-heavy stages after it are spread over the cores again.
+    """
+    write_table(stage, path)
+    return read_back(spark, path)
