@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docsift.models import chat as CH
 from docsift.models import embedders as EM
+from docsift.models import offline as OFF
 from docsift.operators import prompts as PR
 from docsift.plans import model_jobs, text_jobs
 from docsift.tables import read_table
@@ -61,9 +62,41 @@ def test_offline_classifier_predicts_known_categories(spark, sf001):
     rows = scored.collect()
     assert rows
     assert {r["predicted_id"] for r in rows} <= {1, 2, 3, 4}
+    assert {r["category_id"] for r in rows} <= {1, 2, 3, 4}
     assert all(0.0 <= r["confidence"] <= 1.0 for r in rows)
 
 
+# Vocabularies made up for the test: each category draws from its own words.
+WORDS = {1: "lease tenant clause signed party term", 2: "passport birth certificate identity",
+         3: "recipe flour sugar oven bake", 4: "misc note memo draft"}
+
+
+def _labeled_rows(n_per_class):
+    rng = np.random.default_rng(5)
+    rows, key = [], 0
+    for cat, words in WORDS.items():
+        vocab = words.split()
+        for _ in range(n_per_class):
+            key += 1
+            rows.append((key, cat, " ".join(rng.choice(vocab, size=12))))
+    # Odd rows: no letters at all, and accented capitals.
+    rows += [(key + 1, 4, "12 34 56"), (key + 2, 3, "RECETTE Crème brûlée OVEN")]
+    return rows
+
+
+def test_offline_classifier_held_out_accuracy_and_saved_model(spark, scratch):
+    data = spark.createDataFrame(_labeled_rows(60), "file_id long, category_id long, text string")
+    scored, model_path = OFF.fit_and_score(spark, data, scratch)
+    rows = scored.collect()
+    assert len(rows) > 20
+    accuracy = sum(r["category_id"] == r["predicted_id"] for r in rows) / len(rows)
+    assert accuracy >= 0.9
+    # The saved pipeline, applied to raw text, gives the same predictions.
+    texts = data.join(scored.select("file_id"), "file_id")
+    again = {r["file_id"]: r["predicted_id"] for r in OFF.predict(model_path, texts).collect()}
+    assert again == {r["file_id"]: r["predicted_id"] for r in rows}
+
+
 def test_triage_paths_gives_one_row_per_request(spark, odd):
     result = model_jobs.triage_paths(spark, odd)
     requests = read_table(spark, odd, "path_requests")
