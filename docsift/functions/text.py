@@ -89,9 +89,10 @@ def tokens(text: Column | str) -> Column:
 
 
 def starts_with_word(text: Column | str) -> Column:
-    return F.coalesce(_col(text).rlike(f"^{NON_WS}"), F.lit(False))
+    """True when the first code point is not whitespace; looks at that one only."""
+    return F.coalesce(F.substring(_col(text), 1, 1).rlike(NON_WS), F.lit(False))
 
 
 def ends_with_word(text: Column | str) -> Column:
-    # \z, not $: Java's $ also matches before a final line break.
-    return F.coalesce(_col(text).rlike(f"{NON_WS}\\z"), F.lit(False))
+    """True when the last code point is not whitespace; looks at that one only."""
+    return F.coalesce(F.substring(_col(text), -1, 1).rlike(NON_WS), F.lit(False))

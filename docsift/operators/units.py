@@ -113,15 +113,24 @@ def join_pages(head: Column, max_words: int = DEFAULT_MAX_WORDS) -> Column:
     A page is appended while the words of the text gathered so far number
     fewer than ``max_words``; the page that crosses the budget stays whole.
     Words are counted on the concatenation, so pages joined without
-    whitespace share a word.
+    whitespace share a word. The fold carries the running count and whether
+    the gathered text ends inside a word, so each page is scanned once.
     """
-    start = F.struct(F.lit("").alias("text"), F.lit(False).alias("done"))
+    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("words"),
+                     F.lit(False).alias("tail"), F.lit(False).alias("done"))
 
     def step(acc, page):
-        full = acc["done"] | (F.regexp_count(acc["text"], F.lit(T.WORD)) >= F.lit(max_words))
-        return F.when(full, F.struct(acc["text"].alias("text"), F.lit(True).alias("done"))) \
-            .otherwise(F.struct(F.concat(acc["text"], page["text"]).alias("text"),
-                                F.lit(False).alias("done")))
+        text = page["text"]
+        full = acc["done"] | (acc["words"] >= F.lit(max_words))
+        shared = (acc["tail"] & T.starts_with_word(text)).cast("long")
+        grown = F.struct(
+            F.concat(acc["text"], text).alias("text"),
+            (acc["words"] + T.word_count(text) - shared).alias("words"),
+            F.when(F.length(text) > 0, T.ends_with_word(text)).otherwise(acc["tail"]).alias("tail"),
+            F.lit(False).alias("done"))
+        kept = F.struct(acc["text"].alias("text"), acc["words"].alias("words"),
+                        acc["tail"].alias("tail"), F.lit(True).alias("done"))
+        return F.when(full, kept).otherwise(grown)
 
     return F.aggregate(_sorted_units(head), start, step, lambda acc: acc["text"])
 

@@ -57,3 +57,35 @@ def test_extraction_outcomes(spark):
                    3: ("pdf", "unreadable", None), 4: ("pdf", "unreadable", None),
                    5: ("word", "ok", "Dear\n\nBye"), 6: ("pdf", "ok", ""),
                    8: ("word", "unreadable", None)}
+
+
+def _join_pages_python(texts, max_words):
+    acc = ""
+    for text in texts:
+        if len(acc.split()) >= max_words:
+            break
+        acc += text
+    return acc
+
+
+def test_join_pages_matches_python_on_random_pages(spark):
+    import random
+
+    from pyspark.sql import functions as F
+    rng = random.Random(11)
+    # Made-up page pieces: words, spaces, Unicode spaces (no-break, ideographic,
+    # line separator), line breaks, and empty pages.
+    pieces = ["ab", "c", " ", " ", "　", "\n", " ", "", "éé", "x y"]
+    files = {}
+    for fid in range(60):
+        files[fid] = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6)))
+                      for _ in range(rng.randint(0, 10))]
+    rows = [(fid, pos, text, None, "page") for fid, texts in files.items()
+            for pos, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for max_words in (1, 2, 5, 40):
+        heads = U.collect_head(df)
+        got = {r[0]: r[1] for r in heads.select(
+            "file_id", U.join_pages(F.col("head"), max_words)).collect()}
+        want = {fid: _join_pages_python(texts, max_words) for fid, texts in files.items() if texts}
+        assert got == want, max_words
