@@ -19,6 +19,10 @@ PY_WHITESPACE = (
     r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
+# The same characters one by one, for translate(), which maps each to a space.
+PY_WHITESPACE_CHARS = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WS = f"[{PY_WHITESPACE}]"
 NON_WS = f"[^{PY_WHITESPACE}]"
 WORD = f"{NON_WS}+"
@@ -41,13 +45,23 @@ def is_blank(text: Column | str) -> Column:
     return ~has_text(text)
 
 
+def plain_spaces(text: Column | str) -> Column:
+    """Every whitespace character replaced by a plain space.
+
+    A per-character table lookup; the word patterns that follow then test
+    one character instead of the whole class, which is several times faster
+    than matching the spelled-out class on long texts.
+    """
+    return F.translate(_col(text), PY_WHITESPACE_CHARS, " " * len(PY_WHITESPACE_CHARS))
+
+
 def word_count(text: Column | str) -> Column:
     """Number of maximal runs of non-whitespace characters; null stays null."""
-    return F.regexp_count(_col(text), F.lit(WORD)).cast("long")
+    return F.regexp_count(plain_spaces(text), F.lit("[^ ]+")).cast("long")
 
 
 def words(text: Column | str) -> Column:
-    return F.regexp_extract_all(_col(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(plain_spaces(text), F.lit("[^ ]+"), 0)
 
 
 def limit_words(text: Column | str, max_words: int) -> tuple[Column, Column]:

@@ -70,3 +70,8 @@ def test_null_text_is_blank_and_has_no_words(spark):
 ])
 def test_tokens_are_letter_runs_and_at_signs(spark, text, tokens):
     assert _collect(spark, [text], T.tokens("text"))[0] == tokens
+
+
+def test_whitespace_table_is_pythons():
+    assert set(T.PY_WHITESPACE_CHARS) == {chr(c) for c in range(0x110000) if chr(c).isspace()}
+    assert len(T.PY_WHITESPACE_CHARS) == len(set(T.PY_WHITESPACE_CHARS))
