@@ -75,10 +75,12 @@ def limit_words(text: Column | str, max_words: int) -> tuple[Column, Column]:
         shortened = F.coalesce(t.rlike(NON_WS), F.lit(False))
         return F.when(shortened, F.lit("")).otherwise(t), shortened
     # The first max_words words and the start of one more: the regex stops
-    # there, so a long text is never scanned to its end.
-    head = f"^{WS}*((?:{NON_WS}+{WS}+){{{max_words - 1}}}{NON_WS}+){WS}+{NON_WS}"
-    shortened = F.coalesce(t.rlike(head), F.lit(False))
-    capped = F.when(shortened, F.regexp_replace(F.regexp_extract(t, head, 1), f"{WS}+", " "))
+    # there. It runs on the text with plain spaces, so each step tests one
+    # character rather than the whole whitespace class.
+    head = f"^ *((?:[^ ]+ +){{{max_words - 1}}}[^ ]+) +[^ ]"
+    spaced = plain_spaces(t)
+    shortened = F.coalesce(spaced.rlike(head), F.lit(False))
+    capped = F.when(shortened, F.regexp_replace(F.regexp_extract(spaced, head, 1), " +", " "))
     return capped.otherwise(t), shortened
 
 
