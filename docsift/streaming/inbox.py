@@ -6,7 +6,9 @@ neither losing nor repeating input) and emits updated aggregate rows in
 ``update`` mode. A ``foreachBatch`` writer stores each micro-batch's
 updates in its own ``batch_id=N`` folder, overwriting that folder if the
 batch is replayed after a failure; the current result is, per key, the row
-of the latest batch. No watermark is set: late rows are never dropped.
+of the latest batch. Every few batches the log is folded into a snapshot,
+so reading the current result costs one snapshot and the batches after it.
+No watermark is set: late rows are never dropped.
 
 Dropping repeated deliveries by event_id keeps every seen id in the state
 store; the RocksDB provider keeps that state on local disk of the
@@ -22,10 +24,13 @@ from pyspark.sql import functions as F
 from docsift.operators import events as E
 from docsift.operators import replies as R
 from docsift.session import run_dir
+from docsift.sinks import versions as VS
 from docsift.tables import table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Micro-batches between two snapshots of the update log.
+COMPACT_EVERY = 50
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
@@ -48,42 +53,104 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def _update_writer(out: str):
+def _update_writer(out: str, keys: list[str], compact_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_updates(batch.sparkSession, out, keys, upto=batch_id)
     return write
 
 
-def run_updates(updates: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start the query writing update rows per micro-batch under ``out``."""
+def run_updates(updates: DataFrame, out: str, checkpoint: str, keys: list[str],
+                available_now: bool = True, compact_every: int | None = COMPACT_EVERY):
+    """Start the query writing update rows per micro-batch under ``out``.
+
+    Every ``compact_every`` batches, the current rows are folded into a
+    snapshot, so readers never scan more than that many batch folders plus
+    one snapshot, however long the query has run.
+    """
     spark = updates.sparkSession
     if spark.conf.get(STATE_PROVIDER, None) in (None, ""):
         spark.conf.set(STATE_PROVIDER, ROCKSDB)
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_update_writer(out)))
+              .foreachBatch(_update_writer(out, keys, compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_rows(spark: SparkSession, out: str, keys: list[str], schema) -> DataFrame:
-    """Per key, the row of the latest micro-batch that updated it."""
-    try:
-        stored = spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _snapshots(out: str) -> str:
+    # A folder name starting with "_" is skipped when Spark lists the batches.
+    return f"{out.rstrip('/')}/_snapshots"
+
+
+def _batch_ids(spark: SparkSession, out: str) -> list[int]:
+    fs, hpath = VS._fs(spark, out)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id=") and name[9:].isdigit():
+            if VS.committed(spark, f"{out.rstrip('/')}/{name}"):
+                ids.append(int(name[9:]))
+    return sorted(ids)
+
+
+def _stored_updates(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame | None:
+    """Update rows with their batch_id: the last snapshot, then later batches."""
+    snaps = [v for v in VS.versions(spark, _snapshots(out)) if upto is None or v <= upto]
+    batches = [b for b in _batch_ids(spark, out) if upto is None or b <= upto]
+    base = None
+    if snaps:
+        base = spark.read.parquet(f"{_snapshots(out)}/v={snaps[-1]}").withColumn(
+            "batch_id", F.lit(snaps[-1]))
+        batches = [b for b in batches if b > snaps[-1]]
+    if not batches:
+        return base
+    # Batch folders past the snapshot only; partition pruning skips the rest.
+    later = spark.read.parquet(out).where(F.col("batch_id").isin(*batches))
+    return later if base is None else base.unionByName(later)
+
+
+def _latest_per_key(stored: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_updates(spark: SparkSession, out: str, keys: list[str],
+                    upto: int | None = None) -> str | None:
+    """Fold the update log up to batch ``upto`` (default: the last) into a snapshot.
+
+    The snapshot is a new committed version named after that batch; batch
+    folders stay in place, and readers use the snapshot instead of them.
+    Rerunning it for the same batch rewrites the same snapshot.
+    """
+    ids = [b for b in _batch_ids(spark, out) if upto is None or b <= upto]
+    stored = _stored_updates(spark, out, upto)
+    if not ids or stored is None:
+        return None
+    target = f"{_snapshots(out)}/v={ids[-1]}"
+    _latest_per_key(stored, keys).write.mode("overwrite").parquet(target)
+    return target
+
+
+def current_rows(spark: SparkSession, out: str, keys: list[str], schema) -> DataFrame:
+    """Per key, the row of the latest micro-batch that updated it."""
+    stored = _stored_updates(spark, out)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return _latest_per_key(stored, keys)
+
+
 def _run(spark: SparkSession, updates: DataFrame, name: str, keys: list[str],
          out: str | None, checkpoint: str | None) -> DataFrame:
     folder = run_dir(spark, name)
     out = out or f"{folder}/updates"
     checkpoint = checkpoint or f"{folder}/checkpoint"
-    query = run_updates(updates, out, checkpoint)
+    query = run_updates(updates, out, checkpoint, keys)
     query.awaitTermination()
     return current_rows(spark, out, keys, updates.schema)
 
