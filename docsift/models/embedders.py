@@ -1,8 +1,8 @@
 """Sentence embedders: one float vector per sentence row.
 
 The default is signed feature hashing: the JVM tokenizes each sentence and
-hashes every token to a signed bucket (``xxhash64``); an Arrow-batched
-pandas UDF adds the signs into dense vectors with numpy and scales them to
+hashes every token to a signed bucket (``xxhash64``); an Arrow UDF adds the
+signs of a whole batch into dense vectors with numpy and scales them to
 unit length. Any model can be used instead through ``model_embedder``,
 which wraps ``pyspark.ml.functions.predict_batch_udf``.
 """
@@ -10,7 +10,8 @@ which wraps ``pyspark.ml.functions.predict_batch_udf``.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -27,17 +28,21 @@ def signed_buckets(text: Column, dims: int = DEFAULT_DIMS) -> Column:
 
 
 def _dense(dims: int):
-    @F.pandas_udf(ArrayType(FloatType()))
-    def dense(buckets: pd.Series) -> pd.Series:
-        out = np.zeros((len(buckets), dims), dtype=np.float32)
-        for i, b in enumerate(buckets):
-            if b is None or len(b) == 0:
-                continue
-            arr = np.asarray(b, dtype=np.int64)
-            np.add.at(out[i], np.abs(arr) - 1, np.sign(arr).astype(np.float32))
+    @F.arrow_udf(ArrayType(FloatType()))
+    def dense(buckets: pa.Array) -> pa.Array:
+        # One bincount per Arrow batch sums every (row, bucket) sign at once;
+        # the vectors go back as one flat buffer with fixed offsets, so no
+        # Python work is done per token or per row.
+        n = len(buckets)
+        lengths = pc.fill_null(pc.list_value_length(buckets), 0).to_numpy(zero_copy_only=False)
+        flat = pc.list_flatten(buckets).to_numpy(zero_copy_only=False).astype(np.int64)
+        cells = np.repeat(np.arange(n, dtype=np.int64) * dims, lengths) + np.abs(flat) - 1
+        out = np.bincount(cells, weights=np.sign(flat).astype(np.float64), minlength=n * dims)
+        out = out.astype(np.float64).reshape(n, dims)
         norms = np.linalg.norm(out, axis=1, keepdims=True)
         np.divide(out, norms, out=out, where=norms > 0)
-        return pd.Series(list(out))
+        offsets = pa.array(np.arange(0, (n + 1) * dims, dims, dtype=np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(out.astype(np.float32).ravel()))
     return dense
 
 

@@ -25,6 +25,22 @@ def test_hashing_embedder_is_unit_length_and_deterministic(spark):
     assert abs(np.linalg.norm(got[4]) - 1) < 1e-5
 
 
+def test_hashing_embedder_matches_per_row_sums(spark):
+    # Sentences made up for the test: repeats, a null, an empty one, digits.
+    texts = ["a b a", None, "", "x y z x y z", "12 ab 12", "one"] * 7
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, s string")
+    dims = 16
+    rows = df.select("id", EM.signed_buckets(F.col("s"), dims).alias("b"),
+                     EM.hashing_embedder(dims)(F.col("s")).alias("v")).collect()
+    for r in rows:
+        want = np.zeros(dims)
+        for b in r["b"] or []:
+            want[abs(b) - 1] += 1 if b > 0 else -1
+        if np.linalg.norm(want) > 0:
+            want = want / np.linalg.norm(want)
+        assert np.allclose(np.array(r["v"]), want, atol=1e-6), r["id"]
+
+
 def test_embed_sentences_gives_one_vector_per_piece(spark, odd):
     vectors = model_jobs.embed_sentences(spark, odd)
     assert vectors.count() == text_jobs.split_sentences(spark, odd).count()
