@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.functions import paths as P
+from docsift.operators import extract as X
 from docsift.operators import units as U
-from docsift.session import spread
+from docsift.session import run_dir, spread
+from docsift.sinks import results as RS
 from docsift.sources import decoders as D
 from docsift.tables import read_table
 
@@ -51,3 +53,44 @@ def ocr_scanned_pdfs(spark: SparkSession, root: str, backend_factory=lambda: D.s
     read = D.ocr_first_pages(spread(payloads), backend_factory, render)
     return read.select("file_id", "text", "error",
                        F.when(F.col("error").isNull(), "ok").otherwise("unreadable").alias("status"))
+
+
+# Every suffix the extraction stage can read: PDF and Word from units, images by OCR.
+ALL_SUFFIXES = P.FOLDER_SUFFIXES + P.IMAGE_SUFFIXES
+
+
+def ocr_waiting(files: DataFrame, extracted: DataFrame, backend_factory=lambda: D.stub_ocr,
+                render=D.stub_render_first_page) -> DataFrame:
+    """OCR of the extraction rows waiting for it: page one of scans, whole images.
+
+    Only the payloads of those files leave the scan (a semi-join on
+    file_id); files without a payload get no OCR row.
+    """
+    waiting = extracted.where(F.col("status") == "needs_ocr").select("file_id", "route")
+    payloads = (files.select("file_id", "content").where(F.col("content").isNotNull())
+                .join(waiting, "file_id", "left_semi"))
+    routes = payloads.join(waiting, "file_id")
+    scans = D.ocr_first_pages(spread(routes.where(F.col("route") == "pdf")), backend_factory, render)
+    images = D.ocr_images(spread(routes.where(F.col("route") == "image")), backend_factory)
+    return scans.unionByName(images)
+
+
+def extract_text_with_ocr(spark: SparkSession, root: str, backend_factory=lambda: D.stub_ocr,
+                          render=D.stub_render_first_page) -> DataFrame:
+    """One bounded text or one reject per PDF, Word or image file, OCR included.
+
+    The extraction stage of ``extract_text``, widened to PNG and JPG files,
+    with the OCR text of scans (page one) and images merged back in, so no
+    row is left waiting for OCR. Extraction and OCR output are written to
+    the run folder before they are joined, so OCR runs once.
+    """
+    files = read_table(spark, root, "doc_files").select("file_id", "path", "content")
+    units = read_table(spark, root, "doc_units").select("file_id", "pos", "text", "unit_kind")
+    out = run_dir(spark, "extraction-ocr")
+    extracted = RS.store(spark, X.extraction(files.select("file_id", "path"), units,
+                                             suffixes=ALL_SUFFIXES), f"{out}/extracted")
+    ocr = RS.store(spark, ocr_waiting(files, extracted, backend_factory, render), f"{out}/ocr")
+    merged = X.merge_ocr(extracted, ocr)
+    return merged.select("file_id", "route",
+                         F.when(F.col("status") == "ok", F.col("head_text")).alias("text"),
+                         "status")

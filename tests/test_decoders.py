@@ -89,3 +89,39 @@ def test_ocr_strips_text_and_rejects_unrenderable(spark):
     scans = {r["file_id"]: (r["text"], r["error"] is None)
              for r in D.ocr_first_pages(spark.createDataFrame(pdfs, "file_id long, content binary")).collect()}
     assert scans == {1: ("", True), 2: (None, False)}
+
+
+def test_ocr_fills_scans_and_images_and_rejects_what_it_cannot_read(spark):
+    from docsift.operators import extract as X
+    from docsift.plans import decode as DC
+    # Made-up files: a text PDF, a scan, a scan with a broken payload, a scan
+    # never fetched, a good and a broken image, an image never fetched, a
+    # Word file and an unsupported suffix.
+    files = spark.createDataFrame([
+        (1, "s3://b/t.pdf", b"%PDF-stub\nhello"),
+        (2, "s3://b/scan.PDF", b"%PDF-stub\nLease of flat 4\f \n"),
+        (3, "s3://b/broken.pdf", b"garbage"),
+        (4, "s3://b/gone.pdf", None),
+        (5, "s3://b/pic.JPG", b"%IMG-stub\n  Recipe: bread \n"),
+        (6, "s3://b/bad.png", b"\x89PNG raw"),
+        (7, "s3://b/none.png", None),
+        (8, "s3://b/memo.docx", b"PK"),
+        (9, "s3://b/sheet.xlsx", b"x"),
+    ], "file_id long, path string, content binary")
+    units = spark.createDataFrame([
+        (1, 0, "hello", "page"), (2, 0, " \n", "page"), (2, 1, "", "page"),
+        (3, 0, "", "page"), (4, 0, " ", "page"), (8, 0, "Dear", "paragraph"),
+    ], "file_id long, pos int, text string, unit_kind string")
+    extracted = X.extraction(files.select("file_id", "path"), units, suffixes=DC.ALL_SUFFIXES)
+    merged = X.merge_ocr(extracted, DC.ocr_waiting(files, extracted))
+    got = {r["file_id"]: (r["route"], r["status"], r["head_text"]) for r in merged.collect()}
+    assert got == {
+        1: ("pdf", "ok", "hello"),
+        2: ("pdf", "ok", "Lease of flat 4"),
+        3: ("pdf", "unreadable", None),
+        4: ("pdf", "unreadable", None),
+        5: ("image", "ok", "Recipe: bread"),
+        6: ("image", "unreadable", None),
+        7: ("image", "unreadable", None),
+        8: ("word", "ok", "Dear"),
+    }
