@@ -23,7 +23,7 @@ from docsift.plans.triage import route_accepted, write_outcomes
 from docsift.session import run_dir, spread
 from docsift.sinks import results as RS
 from docsift.sources import decoders as D
-from docsift.sources.folders import list_folder
+from docsift.sources.folders import list_folder, read_named_files
 
 
 def decode_units(files: DataFrame, pdf_decoder=None) -> DataFrame:
@@ -36,30 +36,32 @@ def decode_units(files: DataFrame, pdf_decoder=None) -> DataFrame:
     return pages.unionByName(paragraphs)
 
 
-def sort_folder(spark: SparkSession, folder: str, base: str, taxonomy: DataFrame,
-                lexicon: DataFrame | None = None, client_factory=None, pdf_decoder=None,
-                ocr_backend=lambda: D.stub_ocr, out: str | None = None) -> DataFrame:
-    """Sort the PDF and Word files of ``folder`` into ``base``; return one outcome per file.
+def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataFrame,
+               lexicon: DataFrame | None = None, client_factory=None, pdf_decoder=None,
+               ocr_backend=lambda: D.stub_ocr, out: str | None = None,
+               suffixes: tuple[str, ...] = P.FOLDER_SUFFIXES) -> DataFrame:
+    """Sort a listing (file_id, path, modification_time, length, content) into ``base``.
 
-    Give either ``lexicon`` (offline classifier) or ``client_factory`` (a
-    chat model, one client per task). ``pdf_decoder`` maps PDF bytes to page
-    texts (default: the plain page format); ``ocr_backend`` is a factory of
-    the OCR callable. Results and rejects are written under the run folder;
-    copies go to ``base``, which must lie outside ``folder``.
+    Files with one of ``suffixes`` are triaged; one outcome row per such
+    file. Give either ``lexicon`` (offline classifier) or ``client_factory``
+    (a chat model, one client per task). ``pdf_decoder`` maps PDF bytes to
+    page texts (default: the plain page format); ``ocr_backend`` is a
+    factory of the OCR callable, used for scans and images. Results and
+    rejects are written under the run folder; copies go to ``base``.
     """
     if (lexicon is None) == (client_factory is None):
         raise ValueError("give exactly one of lexicon and client_factory")
-    out = out or run_dir(spark, "folder-triage")
-    files = FL.filter_extensions(list_folder(spark, folder)).drop("ext")
+    out = out or run_dir(spark, "file-triage")
+    files = files.where(P.suffix("path").isin(*suffixes))
     units = RS.store(spark, decode_units(files.select("file_id", "path", "content"), pdf_decoder),
                      f"{out}/units").select("file_id", "pos", "text", "unit_kind")
     taxonomy = FL.require_valid_taxonomy(taxonomy)
     if client_factory is not None:
         outcomes = MJ.chat_triage(spark, files, units, taxonomy, client_factory, out=out,
-                                  base=base, ocr_backend=ocr_backend)
+                                  suffixes=suffixes, base=base, ocr_backend=ocr_backend)
     else:
-        extracted = RS.store(spark, X.extraction(files.select("file_id", "path"), units),
-                             f"{out}/extracted")
+        extracted = RS.store(spark, X.extraction(files.select("file_id", "path"), units,
+                                                 suffixes=suffixes), f"{out}/extracted")
         ocr = RS.store(spark, DC.ocr_waiting(files, extracted, ocr_backend), f"{out}/ocr")
         texts = X.merge_ocr(extracted, ocr)
         outcomes = RS.store(spark, TR.lexicon_outcomes(texts, lexicon, taxonomy),
@@ -69,3 +71,38 @@ def sort_folder(spark: SparkSession, folder: str, base: str, taxonomy: DataFrame
                        files, taxonomy, base)
     return outcomes.join(files.select("file_id", "path"), "file_id").select(
         "file_id", "path", "category_id", "category", "confidence", "explanation", "status")
+
+
+def sort_folder(spark: SparkSession, folder: str, base: str, taxonomy: DataFrame,
+                **options) -> DataFrame:
+    """Sort the PDF and Word files of ``folder`` into ``base``; one outcome per file.
+
+    ``options`` are those of ``sort_files``. ``base`` must lie outside
+    ``folder``.
+    """
+    return sort_files(spark, list_folder(spark, folder), base, taxonomy, **options)
+
+
+def sort_paths(spark: SparkSession, requests: DataFrame, base: str, taxonomy: DataFrame,
+               **options) -> DataFrame:
+    """Sort explicitly named files (request_id, path) into ``base``; one row per request.
+
+    PDF, Word, PNG and JPG files are triaged, each once however often it is
+    named; a missing path is rejected as ``missing`` and another suffix as
+    ``unsupported``, and the run goes on. ``options`` are those of
+    ``sort_files``.
+    """
+    out = options.pop("out", None) or run_dir(spark, "path-triage")
+    named = RS.store(spark, read_named_files(requests.select("request_id", "path")),
+                     f"{out}/named")
+    found = (named.where(F.col("status") == "found")
+             .select("file_id", "path", "modification_time", "length", "content")
+             .dropDuplicates(["file_id"]))
+    outcomes = sort_files(spark, found, base, taxonomy, out=out, suffixes=DC.ALL_SUFFIXES,
+                          **options)
+    joined = named.select("request_id", "path", "file_id", F.col("status").alias("_found")).join(
+        outcomes.drop("path"), "file_id", "left")
+    status = (F.when(F.col("_found") == "missing", "missing")
+              .when(F.col("status").isNull(), "unsupported").otherwise(F.col("status")))
+    return joined.select("request_id", "path", "file_id", "category_id", "category",
+                         "confidence", "explanation", status.alias("status"))

@@ -90,3 +90,20 @@ def test_sort_folder_with_a_chat_model(spark, inbox, scratch):
 def test_sort_folder_needs_one_classifier(spark, inbox, scratch):
     with pytest.raises(ValueError):
         FT.sort_folder(spark, inbox, os.path.join(scratch, "s"), _taxonomy(spark))
+
+
+def test_sort_paths_rejects_missing_and_unsupported_and_reads_images(spark, inbox, scratch):
+    base = os.path.join(scratch, "sorted")
+    lexicon = spark.createDataFrame([(1, "lease", 3), (3, "receipt", 1)],
+                                    "category_id long, term string, weight int")
+    lease, photo = os.path.join(inbox, "lease.pdf"), os.path.join(inbox, "photo.png")
+    requests = spark.createDataFrame(
+        [(1, lease), (2, lease), (3, os.path.join(inbox, "gone.pdf")), (4, None),
+         (5, photo), (6, os.path.join(inbox, "README")), (7, os.path.join(inbox, "sub", "inner.pdf")),
+         (8, " " + lease)], "request_id long, path string")
+    rows = FT.sort_paths(spark, requests, base, _taxonomy(spark), lexicon=lexicon).collect()
+    got = {r["request_id"]: (r["status"], r["category"]) for r in rows}
+    assert got == {1: ("ok", "contracts"), 2: ("ok", "contracts"), 3: ("missing", None),
+                   4: ("missing", None), 5: ("ok", "Food"), 6: ("unsupported", None),
+                   7: ("ok", "others"), 8: ("missing", None)}
+    assert os.listdir(os.path.join(base, "Food")) == ["photo.png"]
