@@ -43,6 +43,20 @@ def score_sentences(embedded: DataFrame, vector_col: str = "embedding",
     return embedded.withColumn("score", score)
 
 
+def embedding_scorer(embed, decimals: int | None = SCORE_DECIMALS):
+    """A ``score_pieces`` function for ``summarize`` from an embedder.
+
+    ``embed`` maps a sentence Column to its vector Column (for instance
+    ``docsift.models.embedders.hashing_embedder()``); each piece is scored
+    by the mean of its vector's components, rounded to ``decimals`` so that
+    ties do not depend on the last bits of a float sum.
+    """
+    def score(pieces: DataFrame) -> DataFrame:
+        return score_sentences(pieces.withColumn("embedding", embed(F.col("sentence"))),
+                               decimals=decimals).drop("embedding")
+    return score
+
+
 def rank_sentences(scored: DataFrame, key: str = "doc_id") -> DataFrame:
     """Adds ``rank`` from 1 per document: score descending, then pos; nulls last."""
     w = Window.partitionBy(key).orderBy(F.desc_nulls_last("score"), F.asc("pos"))

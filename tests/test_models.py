@@ -138,3 +138,31 @@ def test_triage_directory_covers_the_folder(spark, odd):
     got = [r["path"] for r in result.collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
+
+
+def test_summary_with_hashed_embeddings_matches_python(spark):
+    from docsift.operators import sentences as S
+    # Texts made up for the test: long ones, a short one, repeated and empty pieces.
+    texts = ["Lease one. Tenant pays rent. Rent is due. Keys. Keys. Deposit held. End",
+             "Short text. Two pieces", ". . a. b. c. d. e. f",
+             "alpha. beta. gamma. delta. epsilon. zeta. eta. theta"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    embed = EM.hashing_embedder(32)
+    k = 3
+    got = {r["doc_id"]: (r["text"], r["shortened"])
+           for r in S.summarize(df, S.embedding_scorer(embed), k).collect()}
+    pieces = S.split_sentences(df)
+    vectors = {(r["doc_id"], r["pos"]): (r["sentence"], r["v"]) for r in pieces.select(
+        "doc_id", "pos", "sentence", embed(F.col("sentence")).alias("v")).collect()}
+    for doc_id, text in enumerate(texts):
+        parts = text.split(". ")
+        if len(parts) <= k:
+            assert got[doc_id] == (text, False)
+            continue
+        scored = []
+        for pos in range(len(parts)):
+            sentence, v = vectors[(doc_id, pos)]
+            score = round(sum(float(x) for x in v) / len(v), 9) if len(v) else None
+            scored.append((score, pos, sentence))
+        ranked = sorted(scored, key=lambda t: (t[0] is None, -(t[0] or 0.0), t[1]))
+        assert got[doc_id] == (" ".join(s for _, _, s in ranked[:k]), True)
