@@ -228,15 +228,22 @@ SELECT file_id, path, CAST(pages AS BIGINT) AS pages FROM scans
 
 
 def ocr_backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Images and scanned PDFs waiting for OCR, with bytes to send, per source."""
+    """Images and scanned PDFs waiting for OCR, with bytes to send, per source.
+
+    Only files with a payload count, and a payload's nullness can only be
+    read from the payload column, so the listing is scanned once, for both
+    kinds: candidates are flagged as scans by a left join to the per-file
+    scan facts rather than read again in a second branch.
+    """
     files = read_table(spark, root, "doc_files").select(
         "file_id", "path", "length", "source_system", F.col("content").isNotNull().alias("_has"))
     files = files.where(F.col("_has")).withColumn("ext", P.suffix("path"))
-    images = files.where(F.col("ext").isin(*P.IMAGE_SUFFIXES)).withColumn("kind", F.lit("image"))
+    cands = files.where(F.col("ext").isin(*P.IMAGE_SUFFIXES, *P.PDF_SUFFIXES))
     scans = U.scanned_pdfs(_units(spark, root).select("file_id", "pos", "text", "unit_kind"))
-    pdf_scans = (files.where(F.col("ext") == ".pdf").join(scans.select("file_id"), "file_id", "left_semi")
-                 .withColumn("kind", F.lit("scan")))
-    return (images.unionByName(pdf_scans)
+    flagged = cands.join(scans.select("file_id", F.lit(True).alias("_scan")), "file_id", "left")
+    kind = (F.when(F.col("ext").isin(*P.IMAGE_SUFFIXES), "image")
+            .when(F.col("_scan") & (F.col("ext") == ".pdf"), "scan"))
+    return (flagged.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .groupBy(F.coalesce("source_system", F.lit("unknown")).alias("source"), "kind")
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")))
 
