@@ -82,16 +82,16 @@ def summarize(texts: DataFrame, score_pieces, k: int = DEFAULT_K, key: str = "do
     """Extractive summary of each text row: (key, text, shortened).
 
     ``score_pieces`` maps the (key, pos, sentence) rows of the long texts to
-    the same rows with a ``score`` column; it is where an embedding model is
-    applied. A text of at most ``k`` pieces is returned unchanged; a longer
+    the same rows with a ``score`` column (none dropped); it is where an
+    embedding model is applied. A text of at most ``k`` pieces is returned unchanged; a longer
     one becomes its ``k`` best pieces, so the splitting full stops are lost.
     """
     flagged = texts.select(key, text_col, long_texts(texts, k, text_col).alias("shortened"))
     short = flagged.where(~F.col("shortened")).select(key, text_col, "shortened")
     long_rows = flagged.where(F.col("shortened"))
     scored = score_pieces(split_sentences(long_rows, key, text_col))
-    summaries = top_sentences(scored, k, key)
-    summarized = (long_rows.select(key, "shortened").join(summaries, key, "left")
-                  .select(key, F.coalesce(F.col("summary"), F.lit("")).alias(text_col),
-                          "shortened"))
+    # Every long text has more than k pieces, so each one has a summary row:
+    # no join back to the long rows is needed.
+    summarized = top_sentences(scored, k, key).select(
+        key, F.col("summary").alias(text_col), F.lit(True).alias("shortened"))
     return short.unionByName(summarized)
