@@ -143,22 +143,29 @@ def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
     """Exactly one verdict per text row.
 
     Blank texts (tested on the whole text) get the catch-all category at
-    confidence 1.0 and status ``empty``. Others are optionally summarized
-    (``summarizer`` maps (key, text) rows to (key, text) rows), cut to
-    ``max_chars`` code points and scored by the lexicon; their status is
-    ``ok``. The category name comes from the taxonomy.
+    confidence 1.0 and status ``empty``. Others are optionally summarized,
+    cut to ``max_chars`` code points and scored by the lexicon; their status
+    is ``ok``. The category name comes from the taxonomy.
+
+    ``summarizer`` maps (key, text) rows to (key, text, shortened) rows, one
+    per input row, leaving texts it does not shorten unchanged (as
+    ``docsift.operators.sentences.summarize`` does). Every row goes through
+    it: a shortened text was long, so not blank, and the blank test of any
+    other row sees its original text. The table is thus read once.
     """
     names = taxonomy_names(taxonomy)
     categories = sorted(names)
     clean, _ = normalize_lexicon(lexicon, taxonomy, categories)
     # Scoring is CPU work on each text: spread a table read as few splits.
     texts = spread(texts)
-    flagged = texts.select(key, F.col(text_col).alias("_text"), T.is_blank(text_col).alias("_blank"))
-    if summarizer is not None:
-        shortened = summarizer(flagged.where(~F.col("_blank")).select(
-            key, F.col("_text").alias("text")))
-        flagged = (shortened.select(key, F.col("text").alias("_text"), F.lit(False).alias("_blank"))
-                   .unionByName(flagged.where(F.col("_blank"))))
+    if summarizer is None:
+        flagged = texts.select(key, F.col(text_col).alias("_text"),
+                               T.is_blank(text_col).alias("_blank"))
+    else:
+        summarized = summarizer(texts.select(key, F.col(text_col).alias("text")))
+        flagged = summarized.select(
+            key, F.col("text").alias("_text"),
+            (~F.col("shortened") & T.is_blank("text")).alias("_blank"))
     capped = flagged.select(key, "_blank", T.limit_chars("_text", max_chars).alias("_capped"))
     scored = lexicon_verdicts(capped, clean, categories, key=key, text_col="_capped",
                               carry=("_blank",))
