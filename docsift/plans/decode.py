@@ -81,7 +81,8 @@ def extract_text_with_ocr(spark: SparkSession, root: str, backend_factory=lambda
 
     The extraction stage of ``extract_text``, widened to PNG and JPG files,
     with the OCR text of scans (page one) and images merged back in, so no
-    row is left waiting for OCR. Extraction and OCR output are written to
+    row is left waiting for OCR; ``ocr_error`` keeps the message of a failed
+    OCR. Extraction and OCR output are written to
     the run folder before they are joined, so OCR runs once.
     """
     files = read_table(spark, root, "doc_files").select("file_id", "path", "content")
@@ -93,4 +94,4 @@ def extract_text_with_ocr(spark: SparkSession, root: str, backend_factory=lambda
     merged = X.merge_ocr(extracted, ocr)
     return merged.select("file_id", "route",
                          F.when(F.col("status") == "ok", F.col("head_text")).alias("text"),
-                         "status")
+                         "status", "ocr_error")

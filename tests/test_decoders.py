@@ -114,14 +114,15 @@ def test_ocr_fills_scans_and_images_and_rejects_what_it_cannot_read(spark):
     ], "file_id long, pos int, text string, unit_kind string")
     extracted = X.extraction(files.select("file_id", "path"), units, suffixes=DC.ALL_SUFFIXES)
     merged = X.merge_ocr(extracted, DC.ocr_waiting(files, extracted))
-    got = {r["file_id"]: (r["route"], r["status"], r["head_text"]) for r in merged.collect()}
+    got = {r["file_id"]: (r["route"], r["status"], r["head_text"], r["ocr_error"] is not None)
+           for r in merged.collect()}
     assert got == {
-        1: ("pdf", "ok", "hello"),
-        2: ("pdf", "ok", "Lease of flat 4"),
-        3: ("pdf", "unreadable", None),
-        4: ("pdf", "unreadable", None),
-        5: ("image", "ok", "Recipe: bread"),
-        6: ("image", "unreadable", None),
-        7: ("image", "unreadable", None),
-        8: ("word", "ok", "Dear"),
+        1: ("pdf", "ok", "hello", False),
+        2: ("pdf", "ok", "Lease of flat 4", False),
+        3: ("pdf", "unreadable", None, True),
+        4: ("pdf", "unreadable", None, False),
+        5: ("image", "ok", "Recipe: bread", False),
+        6: ("image", "ok", "", True),
+        7: ("image", "unreadable", None, False),
+        8: ("word", "ok", "Dear", False),
     }
