@@ -23,7 +23,7 @@ from docsift.plans.triage import route_accepted, write_outcomes
 from docsift.session import run_dir, spread
 from docsift.sinks import results as RS
 from docsift.sources import decoders as D
-from docsift.sources.folders import list_folder, read_named_files
+from docsift.sources.folders import list_folder, read_named_files, resolve_named
 
 
 def decode_units(files: DataFrame, pdf_decoder=None) -> DataFrame:
@@ -93,14 +93,14 @@ def sort_paths(spark: SparkSession, requests: DataFrame, base: str, taxonomy: Da
     ``sort_files``.
     """
     out = options.pop("out", None) or run_dir(spark, "path-triage")
-    named = RS.store(spark, read_named_files(requests.select("request_id", "path")),
-                     f"{out}/named")
-    found = (named.where(F.col("status") == "found")
-             .select("file_id", "path", "modification_time", "length", "content")
-             .dropDuplicates(["file_id"]))
-    outcomes = sort_files(spark, found, base, taxonomy, out=out, suffixes=DC.ALL_SUFFIXES,
+    requests = requests.select("request_id", "path")
+    # The payloads are read once and stored, so later stages never re-read
+    # a file that may have changed in between.
+    files = RS.store(spark, read_named_files(requests), f"{out}/files")
+    resolved = resolve_named(requests, files)
+    outcomes = sort_files(spark, files, base, taxonomy, out=out, suffixes=DC.ALL_SUFFIXES,
                           **options)
-    joined = named.select("request_id", "path", "file_id", F.col("status").alias("_found")).join(
+    joined = resolved.select("request_id", "path", "file_id", F.col("status").alias("_found")).join(
         outcomes.drop("path"), "file_id", "left")
     status = (F.when(F.col("_found") == "missing", "missing")
               .when(F.col("status").isNull(), "unsupported").otherwise(F.col("status")))
