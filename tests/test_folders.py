@@ -107,3 +107,17 @@ def test_sort_paths_rejects_missing_and_unsupported_and_reads_images(spark, inbo
                    4: ("missing", None), 5: ("ok", "Food"), 6: ("unsupported", None),
                    7: ("ok", "others"), 8: ("missing", None)}
     assert os.listdir(os.path.join(base, "Food")) == ["photo.png"]
+
+
+def test_a_path_named_many_times_is_read_and_stored_once(spark, inbox):
+    lease = os.path.join(inbox, "lease.pdf")
+    rows = [(i, lease) for i in range(200)] + [(200, os.path.join(inbox, "cake.docx")),
+                                               (201, os.path.join(inbox, "nope.pdf")), (202, None)]
+    requests = spark.createDataFrame(rows, "request_id long, path string")
+    files = FO.read_named_files(requests)
+    assert sorted(r["path"].rsplit("/", 1)[-1] for r in files.select("path").collect()) == [
+        "cake.docx", "lease.pdf"]
+    resolved = FO.resolve_named(requests, files).collect()
+    assert len(resolved) == len(rows)
+    assert sum(r["status"] == "found" for r in resolved) == 201
+    assert len({r["file_id"] for r in resolved if r["path"] == lease}) == 1
