@@ -121,3 +121,15 @@ def test_a_path_named_many_times_is_read_and_stored_once(spark, inbox):
     assert len(resolved) == len(rows)
     assert sum(r["status"] == "found" for r in resolved) == 201
     assert len({r["file_id"] for r in resolved if r["path"] == lease}) == 1
+
+
+def test_requests_probe_a_broadcast_id_table(spark, inbox):
+    import contextlib
+    import io
+    requests = spark.createDataFrame([(1, os.path.join(inbox, "lease.pdf"))],
+                                     "request_id long, path string")
+    files = FO.read_named_files(requests)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        FO.resolve_named(requests, files).explain("formatted")
+    assert "BroadcastHashJoin" in out.getvalue()
