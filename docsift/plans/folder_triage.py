@@ -1,11 +1,13 @@
-"""Sorting a real folder of documents, as the folder job does over tables.
+"""Sorting a real folder of documents, or named files, as the jobs over tables do.
 
-The job lists the folder's direct PDF and Word children, decodes them into
-pages and paragraphs, extracts a bounded text (OCR for scans), classifies
-each text and copies every accepted file into ``<base>/<category>/``. The
-classifier is the offline lexicon or a chat model. The unit table, OCR
-output and outcomes are written to the run folder as they are made, so no
-payload is decoded twice and a lost executor costs a re-read.
+``sort_folder`` lists the folder's direct PDF and Word children;
+``sort_paths`` reads explicitly named files instead (PNG and JPG included,
+missing paths rejected). Both decode the files into pages and paragraphs,
+extract a bounded text (OCR for scans and images), classify each text and
+copy every accepted file into ``<base>/<category>/``. The classifier is the
+offline lexicon or a chat model. The unit table, OCR output and outcomes
+are written to the run folder as they are made, so no payload is decoded
+twice and a lost executor costs a re-read.
 """
 
 from __future__ import annotations
