@@ -2,12 +2,50 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from docsift.llm.chunk_tokens import encode_pieces
 from docsift.llm.near_duplicates import near_duplicate_groups
+from docsift.llm.shards import balanced_shards
+from docsift.llm.storage import stored
+from docsift.llm.token_files import read_token_files, with_checksum, write_token_files
+from docsift.session import run_dir
 from docsift.tables import read_table
 
 
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids and back: counts and digests of both."""
+    rows = encode_pieces(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model", tokenizers),
+                         decode=True)
+    return rows.selectExpr("id as doc_id", "cast(size(tokens) as long) as n_tokens",
+                           "sha2(array_join(tokens, ','), 256) as ids_sha256",
+                           "sha2(decoded, 256) as decoded_sha256")
+
+
+def token_file_index(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the corpus as token files and report, from the files, where each document lies."""
+    path = run_dir(spark, "tokens")
+    write_token_files(read_table(spark, root, "documents"), vocabulary("word_bpe_49k.json", tokenizers), path)
+    return with_checksum(read_token_files(spark, path)).withColumnRenamed("id", "doc_id")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, equal texts together."""
+    rows = read_table(spark, root, "documents").selectExpr(
+        "doc_id", "cast(coalesce(octet_length(text), 0) + 16 as long) as size",
+        "crc32(coalesce(text, '')) as text_crc32", "xxhash64(coalesce(text, '')) as text_hash")
+    placed = balanced_shards(stored(rows, "sizes"), "size", "text_hash", "doc_id", shards=40)
+    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot",
+                             "cast(null as int) as grown_shard")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word shingles, with the one that stays."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"), words=4, percent=80)

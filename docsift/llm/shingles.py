@@ -62,21 +62,30 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice in order, and each row's first word (with the end)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of every word of a slice; no word crosses a row's end."""
     is_word = IS_WORD[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
     before = np.concatenate([[False], is_word[:-1]])
-    starts = np.flatnonzero(is_word & (first[:-1] | ~before))
     after = np.concatenate([is_word[1:], [False]])
-    ends = np.flatnonzero(is_word & (first[1:] | ~after)) + 1
+    return (np.flatnonzero(is_word & (first[:-1] | ~before)),
+            np.flatnonzero(is_word & (first[1:] | ~after)) + 1)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span; ``values`` has a random number for each byte."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    np.cumsum(values[data] * powers(BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data))[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice in order, and each row's first word (with the end)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(data, starts, ends, BYTE_VALUES), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
