@@ -3,8 +3,9 @@
 Both tokenizers here never join pieces across the white space that separates
 words, so a text's ids are the ids of its words in order. Natural text repeats
 its words, so a table from word to ids replaces most calls of the tokenizer.
-Each Python worker keeps its own table; it holds at most ``TABLE_WORDS`` words
-between documents and starts anew beyond that, which changes no id.
+Each Python worker keeps its own table over all its tasks; it holds at most
+``TABLE_WORDS`` words between documents and starts anew beyond that, which changes
+no id. One table for the whole corpus would need a shuffle of every word and place.
 
 Vocabulary files are read once by the caller and shipped with the job, so
 executors need no copy of the file.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLE_WORDS = 300_000
+TABLE_WORDS = 1_000_000
 MARKER = "▁"
 #: Marked words: white-space markers, then everything up to the next marker.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
@@ -31,7 +33,7 @@ PROBE = f" a  b\tc\n {MARKER}d ﬁ ① Ａé  "
 
 
 class WordTable(dict):
-    """Ids of each distinct word met so far."""
+    """Ids of each distinct word met so far, as the bytes of 32-bit numbers."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         super().__init__()
@@ -41,11 +43,15 @@ class WordTable(dict):
         """The ids of all words, joined by position."""
         if len(self) > TABLE_WORDS:
             self.clear()
-        if new := list(set(words) - self.keys()):
-            self.update(zip(new, self.encode(new)))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), dtype=np.int32)
+        if new := [word for word in set(words) if word not in self]:
+            found = self.encode(new)
+            ends = (4 * np.cumsum([0, *map(len, found)])).tolist()
+            data = np.fromiter(chain.from_iterable(found), dtype=np.int32).tobytes()
+            self.update((word, data[a:b]) for word, a, b in zip(new, ends, ends[1:]))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.int32)
 
 
+@lru_cache(maxsize=1)
 def piece_encoder(model: bytes):
     """``(encode, decode)`` of a SentencePiece model for single texts."""
     import sentencepiece
@@ -70,6 +76,7 @@ def piece_encoder(model: bytes):
     return lambda text: np.array(processor.encode(text), dtype=np.int32), processor.decode
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer: bytes):
     """``encode`` of a tokenizers file that drops white space between words."""
     from tokenizers import Tokenizer
