@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docsift.llm.chunk_tokens import encode_pieces
+from docsift.llm.main_text import extract_main_text
 from docsift.llm.near_duplicates import near_duplicate_groups
 from docsift.llm.shards import balanced_shards
 from docsift.llm.storage import stored
@@ -20,6 +22,13 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page with its length in characters."""
+    pages = read_table(spark, root, "pages")
+    texts = extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), id_col="page")
+    return texts.selectExpr("id.page_id", "id.url", "text", "cast(char_length(text) as long) as n_chars")
+
+
 def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids and back: counts and digests of both."""
     rows = encode_pieces(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model", tokenizers),
