@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 500_000
 MARKER = "▁"
 #: Marked words: white-space markers, then everything up to the next marker.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
@@ -82,14 +82,32 @@ def word_encoder(tokenizer: bytes):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_buffer(tokenizer)
-    table = WordTable(lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)])
+    model = library.model
+
+    def whole(text: str) -> list[int]:
+        return library.encode(text, add_special_tokens=False).ids
+
+    ends = {mark: whole(mark) for mark in ".,"}
+
+    def plain(word: str) -> list[int] | None:
+        """Ids of ASCII letters with at most one mark behind; these need no normalising or splitting."""
+        stem = word[:-1] if word[-1:] in ends else word
+        if stem.isascii() and stem.isalpha():
+            return [token.id for token in model.tokenize(stem.lower())] + ends.get(word[len(stem):], [])
+        return None
+
+    if any(plain(word) != whole(word) for word in ("The", "unforgettably,", "qzx.", "I")):
+        def plain(word: str) -> None:
+            return None
+
+    table = WordTable(lambda words: [plain(word) or whole(word) for word in words])
 
     def by_words(text: str) -> np.ndarray:
         return table.ids(text.replace("\n", " ").split(" "))
 
-    if by_words(PROBE).tolist() == library.encode(PROBE, add_special_tokens=False).ids:
+    if by_words(PROBE).tolist() == whole(PROBE):
         return by_words
-    return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, dtype=np.int32)
+    return lambda text: np.array(whole(text), dtype=np.int32)
 
 
 def id_lists(texts: list[np.ndarray]) -> pa.ListArray:

@@ -7,15 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsift.llm.benchmark_leaks import find_leaks
 from docsift.llm.chunk_tokens import encode_pieces
+from docsift.llm.languages import detect_languages, learn_languages
 from docsift.llm.main_text import extract_main_text
 from docsift.llm.near_duplicates import near_duplicate_groups
+from docsift.llm.quality_rules import learn_quality, text_statistics
 from docsift.llm.shards import balanced_shards
 from docsift.llm.storage import stored
 from docsift.llm.token_files import read_token_files, with_checksum, write_token_files
 from docsift.session import run_dir
 from docsift.tables import read_table
 
+#: Documents with this chance of good quality are kept.
+GOOD_SCORE = 0.3
+#: One document in so many is never learned from.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+
 
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -59,3 +67,26 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word shingles, with the one that stays."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"), words=4, percent=80)
     return groups.selectExpr("id as doc_id", "n_shingles", "component_id", "id = component_id as kept")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from four fifths of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", text_statistics("text").alias("statistics"))
+    docs = stored(docs, "statistics")
+    labels = read_table(spark, root, "labels").where(f"not {HELD_OUT}").selectExpr("doc_id", "quality as label")
+    scored = docs.select("doc_id", learn_quality(docs.join(labels, "doc_id")).score("statistics").alias("score"))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} as held_out", "score", f"cast(score >= {GOOD_SCORE} as int) as predicted")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    found = detect_languages(docs, learn_languages(docs.where(f"not {HELD_OUT}")))
+    return found.withColumnRenamed("id", "doc_id").selectExpr(
+        "doc_id", f"{HELD_OUT} as held_out", "lang as lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item that stands in a document, with its score and overlaps."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).withColumnRenamed(
+        "id", "doc_id")

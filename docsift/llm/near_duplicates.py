@@ -20,9 +20,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.llm.components import connected_components
@@ -218,3 +217,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.when(alone, F.col("id")).otherwise(F.col("keeper.id")).alias("component_id"),
         (alone | (F.col("id").eqNullSafe(F.col("keeper.id"))
                   & (F.col("text_hash") == F.col("keeper.text_hash")))).alias("kept"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near duplicates, with all their columns.
+
+    Of rows that repeat both id and text one stays; of a group, the document with
+    the smallest id. Documents without words all stay, once each.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, words, percent)
+    gone = (groups.where("not kept").select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    repeated = (groups.where("kept").groupBy("id", "text_hash").count().where("count > 1")
+                .select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")))
+
+    def same(other: DataFrame) -> Column:
+        return F.col(id_col).cast("long").eqNullSafe(other["_id"]) & (F.xxhash64(text_col) == other["_hash"])
+
+    left = docs.join(gone, same(gone), "left_anti")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return left.join(repeated, same(repeated), "left_anti").unionByName(once)
