@@ -143,7 +143,7 @@ def learn_quality(labelled: DataFrame) -> RuleEnsemble:
         return RuleEnsemble(math.log((good + 1) / (count - good + 1)), {})
 
     def vectors(features: np.ndarray) -> DataFrame:
-        rows = pd.DataFrame({"label": table["label"], "features": list(features)})
+        rows = list(zip(table["label"].tolist(), features.tolist()))
         frame = labelled.sparkSession.createDataFrame(rows, "label double, features array<double>")
         return frame.select("label", array_to_vector("features").alias("features")).coalesce(FIT_TASKS)
 
