@@ -183,7 +183,7 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
         counts_kept = counts.where(F.col("n") > counts.approxQuantile("n", [1 - MAX_SEQUENCES / total], 0.001)[0])
     else:
         counts_kept = counts
-    table = counts_kept.toPandas()
+    table = counts_kept.toArrow().to_pandas()  # without an object for each row
     counts.unpersist()
     models = {}
     for lang, part in table.groupby("lang"):

@@ -73,7 +73,7 @@ def balanced_shards(rows: DataFrame, size_col: str, group_col: str, order_col: s
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
     placed = rows.select(*kept, F.shiftrightunsigned(F.xxhash64(group_col), 64 - SPAN_BITS).alias("_span"))
     sizes = (placed.groupBy("_span").agg(F.sum(F.coalesce(F.col(size_col).cast("long"), F.lit(0))).alias("size"))
-             .toPandas().sort_values("_span"))  # at most SPANS rows
+             .toArrow().to_pandas().sort_values("_span"))  # at most SPANS rows
     atoms = sizes["size"].to_numpy(np.int64)
     cuts = even_cuts(atoms, smallest_capacity(atoms, shards), shards)
     starts = np.append(sizes["_span"].to_numpy(), SPANS)[cuts]
