@@ -7,9 +7,8 @@ to the lowest category id, and the confidence is the winner's share of all
 points. A text that matches nothing falls back to the catch-all category
 with no confidence.
 
-Scoring explodes each capped text into tokens, probes the broadcast
-lexicon (its size checked first) and sums the weights per text in one
-aggregate that Spark combines map-side; only a few numbers per text are
+Scoring explodes each capped text into tokens, joins the lexicon and sums the
+weights per text in aggregates that Spark combines map-side; only a few numbers per text are
 shuffled. The taxonomy is read once into the driver (a bounded collect) and
 enters the plan as literals: the list of known ids and the id-to-name map.
 """
@@ -20,16 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import text as T
-from docsift.operators.dimensions import small
 from docsift.session import spread
 
 FALLBACK_CATEGORY = 4
 BLANK_EXPLANATION = "Document vide"
 ERROR_EXPLANATION = "Erreur de classification"
 DEFAULT_MAX_CHARS = 4000
-# Up to this many categories, per-text sums are one aggregate with a column
-# per category; above it, sums are grouped by (text, category) first.
-MAX_PIVOT_CATEGORIES = 64
 
 
 def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame,
@@ -60,44 +55,26 @@ def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame,
     return clean, dropped
 
 
-def lexicon_verdicts(texts: DataFrame, clean_lexicon: DataFrame, categories: list[int],
+def lexicon_verdicts(texts: DataFrame, clean_lexicon: DataFrame,
                      key: str = "doc_id", text_col: str = "text",
                      fallback: int = FALLBACK_CATEGORY, carry: tuple[str, ...] = ()) -> DataFrame:
     """Score each text row with a cleaned lexicon: (key, *carry, category_id, confidence).
 
-    Tokens are exploded and joined to the lexicon, whose size is checked
-    before it is broadcast, so each lookup is a hash probe inside the scan's
-    stage. The per-text sums are one ``groupBy(key)``: a sum and a hit count
-    per category, combined map-side, so a shuffle carries one small row per
-    text and a task, never the text or its tokens. With more categories than
-    ``MAX_PIVOT_CATEGORIES`` the sums are grouped by (key, category) first.
+    Tokens are exploded and joined to the lexicon, which Spark broadcasts if its
+    size allows. Weights are summed per text and category and then per text, both
+    combined map-side, so a shuffle never carries a text or its tokens.
     Columns in ``carry`` (one value per key) are kept.
     """
-    terms = small(clean_lexicon.select("term", "category_id", "weight"))
+    terms = clean_lexicon.select("term", "category_id", "weight")
     tokens = texts.select(key, *carry, F.explode_outer(T.tokens(F.col(text_col))).alias("term"))
     hits = tokens.join(terms, "term", "left")
     kept = [F.max(c).alias(c) for c in carry]
-    if len(categories) <= MAX_PIVOT_CATEGORIES:
-        sums = [F.sum(F.when(F.col("category_id") == c, F.col("weight"))).alias(f"_s{i}")
-                for i, c in enumerate(categories)]
-        counts = [F.count(F.when(F.col("category_id") == c, 1)).alias(f"_h{i}")
-                  for i, c in enumerate(categories)]
-        per_text = hits.groupBy(key).agg(*kept, *sums, *counts)
-        entries = [F.when(F.col(f"_h{i}") > 0, F.struct(F.col(f"_s{i}").alias("s"),
-                                                        F.lit(-c).cast("long").alias("c")))
-                   for i, c in enumerate(categories)]
-        best = F.greatest(*entries) if len(entries) > 1 else (entries[0] if entries else F.lit(None))
-        total = sum((F.when(F.col(f"_h{i}") > 0, F.coalesce(F.col(f"_s{i}"), F.lit(0)))
-                     .otherwise(F.lit(0)) for i in range(len(categories))), F.lit(0))
-        scored = per_text.select(key, *carry, best.alias("_best"), total.alias("_total"))
-    else:
-        per_pair = hits.groupBy(key, "category_id").agg(
-            *kept, F.sum("weight").alias("_score"))
-        scored = per_pair.groupBy(key).agg(
-            *kept,
-            F.max(F.when(F.col("category_id").isNotNull(), F.struct(
-                F.col("_score").alias("s"), (-F.col("category_id")).alias("c")))).alias("_best"),
-            F.sum("_score").alias("_total"))
+    per_pair = hits.groupBy(key, "category_id").agg(*kept, F.sum("weight").alias("_score"))
+    scored = per_pair.groupBy(key).agg(
+        *kept,
+        F.max(F.when(F.col("category_id").isNotNull(), F.struct(
+            F.col("_score").alias("s"), (-F.col("category_id")).alias("c")))).alias("_best"),
+        F.sum("_score").alias("_total"))
     matched = F.col("_best").isNotNull()
     return scored.select(
         key, *carry,
@@ -167,7 +144,7 @@ def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
             key, F.col("text").alias("_text"),
             (~F.col("shortened") & T.is_blank("text")).alias("_blank"))
     capped = flagged.select(key, "_blank", T.limit_chars("_text", max_chars).alias("_capped"))
-    scored = lexicon_verdicts(capped, clean, categories, key=key, text_col="_capped",
+    scored = lexicon_verdicts(capped, clean, key=key, text_col="_capped",
                               carry=("_blank",))
     verdicts = scored.select(
         key,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsift.functions import paths as P
-from docsift.operators.dimensions import small
 
 # Statuses whose file is copied into a category folder. The two fallbacks
 # (empty, model_error) claim the catch-all category at confidence 1.0.
@@ -62,9 +61,9 @@ def upsert_latest(current: DataFrame | None, log: DataFrame) -> DataFrame:
         F.size("run_ids").cast("long").alias("runs"))
 
 
-def accepted(latest: DataFrame) -> DataFrame:
-    """Latest verdicts that put a file into a category folder (ids 1 to 4)."""
-    return latest.where(F.col("status").isin(*ACCEPTED) & F.col("category_id").between(1, 4))
+def accepted(latest: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Latest verdicts that put a file into a folder, with the ``category`` of the taxonomy."""
+    return latest.where(F.col("status").isin(*ACCEPTED)).join(category_names(taxonomy), "category_id")
 
 
 def split_sides(latest: DataFrame) -> DataFrame:
@@ -76,9 +75,9 @@ def split_sides(latest: DataFrame) -> DataFrame:
 def lookup_category(verdicts: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Adds the taxonomy name; an unknown or null id sets invalid_category.
 
-    The taxonomy is a small dimension table; it is broadcast once its size is checked.
+    Spark broadcasts the taxonomy if its size allows.
     """
-    names = small(taxonomy.select("category_id", F.col("category").alias("_name")))
+    names = taxonomy.select("category_id", F.col("category").alias("_name"))
     joined = verdicts.join(names, "category_id", "left")
     return (joined
             .withColumn("category", F.col("_name"))
@@ -140,7 +139,7 @@ def category_flips(log: DataFrame) -> DataFrame:
 
 def confidence_bucket(confidence) -> F.Column:
     """Tenths of confidence, clamped to 0..10 (1.0 falls in 10)."""
-    return F.greatest(F.lit(0), F.least(F.lit(10), F.floor(confidence * 10).cast("int")))
+    return F.floor(F.greatest(F.lit(0.0), F.least(F.lit(10.0), confidence * 10))).cast("int")
 
 
 def lowest_confidence(latest_ok: DataFrame, k: int = 20) -> DataFrame:
@@ -156,7 +155,7 @@ def lowest_confidence(latest_ok: DataFrame, k: int = 20) -> DataFrame:
 
 
 def category_names(taxonomy: DataFrame) -> DataFrame:
-    """(category_id, category) of a small taxonomy table, for broadcast joins."""
+    """(category_id, category) of a taxonomy table."""
     return taxonomy.select("category_id", "category")
 
 

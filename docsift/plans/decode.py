@@ -67,9 +67,8 @@ def ocr_waiting(files: DataFrame, extracted: DataFrame, backend_factory=lambda:
     file_id); files without a payload get no OCR row.
     """
     waiting = extracted.where(F.col("status") == "needs_ocr").select("file_id", "route")
-    payloads = (files.select("file_id", "content").where(F.col("content").isNotNull())
-                .join(waiting, "file_id", "left_semi"))
-    routes = payloads.join(waiting, "file_id")
+    routes = (files.select("file_id", "content").where(F.col("content").isNotNull())
+              .join(waiting, "file_id"))
     scans = D.ocr_first_pages(spread(routes.where(F.col("route") == "pdf")), backend_factory, render)
     images = D.ocr_images(spread(routes.where(F.col("route") == "image")), backend_factory)
     return scans.unionByName(images)

@@ -33,7 +33,7 @@ SELECT DISTINCT event_id, path, event_type, event_time, ingest_time, size FROM f
 
 def folder_snapshot_asof(spark: SparkSession, root: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
     """Inbox paths that existed at ``at``, by event time."""
-    return E.snapshot_asof(_events(spark, root), at.strftime("%Y-%m-%d %H:%M:%S"))
+    return E.snapshot_asof(_events(spark, root), at.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S+00:00"))
 
 
 FOLDER_SNAPSHOT_ASOF_SQL = """

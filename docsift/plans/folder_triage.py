@@ -25,7 +25,7 @@ from docsift.plans.triage import route_accepted, write_outcomes
 from docsift.session import run_dir, spread
 from docsift.sinks import results as RS
 from docsift.sources import decoders as D
-from docsift.sources.folders import list_folder, read_named_files, resolve_named
+from docsift.sources.folders import list_folder, qualified, read_named_files, resolve_named
 
 
 def decode_units(files: DataFrame, pdf_decoder=None) -> DataFrame:
@@ -80,8 +80,10 @@ def sort_folder(spark: SparkSession, folder: str, base: str, taxonomy: DataFrame
     """Sort the PDF and Word files of ``folder`` into ``base``; one outcome per file.
 
     ``options`` are those of ``sort_files``. ``base`` must lie outside
-    ``folder``.
+    ``folder`` and not be that folder.
     """
+    if f"{qualified(spark, base)}/".startswith(f"{qualified(spark, folder)}/"):
+        raise ValueError(f"{base} lies inside the input folder; copies never go there")
     return sort_files(spark, list_folder(spark, folder), base, taxonomy, **options)
 
 

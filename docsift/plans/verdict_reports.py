@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from docsift.functions import paths as P
 from docsift.operators import events as E
 from docsift.operators import verdicts as V
-from docsift.operators.dimensions import small
 from docsift.session import run_dir
 from docsift.sinks import results as RS
 from docsift.sinks import versions as VS
@@ -85,9 +84,7 @@ GROUP BY 1, 2
 
 def _accepted_files(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "doc_files").select("file_id", "path")
-    names = V.category_names(read_table(spark, root, "taxonomy"))
-    return (V.accepted(_latest(spark, root)).join(files, "file_id")
-            .join(small(names), "category_id"))
+    return V.accepted(_latest(spark, root), read_table(spark, root, "taxonomy")).join(files, "file_id")
 
 
 def destination_path(spark: SparkSession, root: str, base: str = SORTED_BASE) -> DataFrame:

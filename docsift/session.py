@@ -8,12 +8,14 @@ it. Only a local session without that setting gets a folder of its own.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLES = re.compile(r"\b(Join|Aggregate|Window|Sort|Distinct|Repartition\w*|Rebalance\w*)\b")
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -71,19 +73,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions are returned unchanged, so large scans pay no extra shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    # Counting the partitions of a join or an aggregate would run its shuffles.
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if not SHUFFLES.search(plan) and df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri and os.path.isabs(uri)

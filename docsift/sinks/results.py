@@ -22,10 +22,10 @@ def with_classification(rows: DataFrame) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str, partition_col: str = "category") -> None:
     """Write rows as Parquet under ``path``, one folder per partition value.
 
-    Rows are shuffled by the partition column first so each task writes few
-    files per category; AQE splits a category that holds most rows.
+    Rows are dealt by the partition column, so each task writes few files.
+    Spark splits a category that is larger than its advisory partition size.
     """
-    (rows.repartition(partition_col)
+    (rows.hint("rebalance", partition_col)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
 
