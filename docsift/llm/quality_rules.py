@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from docsift.llm.shingles import text_slices, word_hashes
+from docsift.llm.storage import stored
 
 #: Labelled texts, about, that a model is fitted on at most.
 MAX_LABELLED = 20_000
@@ -95,12 +95,25 @@ class Rule(NamedTuple):
             result = result & (value > threshold if above else value <= threshold)
         return result
 
-    def matches(self, table: pd.DataFrame) -> np.ndarray:
-        """The same for a small table in memory."""
-        return np.logical_and.reduce([table[name] > threshold if above else table[name] <= threshold
+    def matches(self, statistics: pa.StructArray) -> np.ndarray:
+        """The same for a batch within a task."""
+        values = {name: statistics.field(name).to_numpy(zero_copy_only=False) for name, *_ in self.comparisons}
+        return np.logical_and.reduce([values[name] > threshold if above else values[name] <= threshold
                                       for name, above, threshold in self.comparisons])
 
 
+def rule_vector(statistics: Column | str, rules: list[Rule]) -> Column:
+    """An array with 1.0 for each rule that holds and 0.0 for the others."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            held = np.column_stack([rule.matches(batch) for rule in rules]).astype(float)
+            ends = np.arange(len(batch) + 1, dtype=np.int32) * len(rules)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(held.ravel()))
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "array<double>")(statistics)
+
+
 class RuleEnsemble(NamedTuple):
     bias: float
     weights: dict[Rule, float]
@@ -137,22 +150,20 @@ def learn_quality(labelled: DataFrame) -> RuleEnsemble:
         "statistics", F.col("label").cast("double").alias("label"))
     one_in = -(-labelled.count() // MAX_LABELLED) or 1
     sample = F.pmod(F.xxhash64(*(f"statistics.{name}" for name in STATISTICS)), F.lit(one_in)) == 0
-    table = labelled.where(sample).select("label", "statistics.*").toPandas()
-    count, good = len(table), table["label"].sum()
+    labelled = stored(labelled.where(sample), "labelled-statistics")
+    count, good = labelled.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < good < count:
         return RuleEnsemble(math.log((good + 1) / (count - good + 1)), {})
 
-    def vectors(features: np.ndarray) -> DataFrame:
-        rows = list(zip(table["label"].tolist(), features.tolist()))
-        frame = labelled.sparkSession.createDataFrame(rows, "label double, features array<double>")
-        return frame.select("label", array_to_vector("features").alias("features")).coalesce(FIT_TASKS)
+    def vectors(features: Column) -> DataFrame:
+        return labelled.select("label", array_to_vector(features).alias("features")).coalesce(FIT_TASKS)
 
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(
-        vectors(table[list(STATISTICS)].to_numpy()))
+        vectors(F.array(*(f"statistics.{name}" for name in STATISTICS))))
     rules = sorted(set().union(*map(tree_rules, forest.trees)), key=lambda rule: sorted(rule.comparisons))
     if not rules:
         return RuleEnsemble(math.log(good / (count - good)), {})
     fitted = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, maxIter=50).fit(
-        vectors(np.column_stack([rule.matches(table) for rule in rules]).astype(float)))
+        vectors(rule_vector("statistics", rules)))
     return RuleEnsemble(float(fitted.intercept),
                         {rule: float(w) for rule, w in zip(rules, fitted.coefficients.toArray()) if w})
