@@ -19,6 +19,7 @@ from docsift.functions import paths as P
 from docsift.operators import extract as X
 from docsift.operators import files as FL
 from docsift.operators import triage as TR
+from docsift.operators import units as U
 from docsift.plans import decode as DC
 from docsift.plans import model_jobs as MJ
 from docsift.plans.triage import route_accepted, write_outcomes
@@ -41,14 +42,16 @@ def decode_units(files: DataFrame, pdf_decoder=None) -> DataFrame:
 def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataFrame,
                lexicon: DataFrame | None = None, client_factory=None, pdf_decoder=None,
                ocr_backend=lambda: D.stub_ocr, out: str | None = None,
-               suffixes: tuple[str, ...] = P.FOLDER_SUFFIXES) -> DataFrame:
+               suffixes: tuple[str, ...] = P.FOLDER_SUFFIXES, max_pages: int = U.DEFAULT_MAX_PAGES,
+               max_words: int = U.DEFAULT_MAX_WORDS) -> DataFrame:
     """Sort a listing (file_id, path, modification_time, length, content) into ``base``.
 
     Files with one of ``suffixes`` are triaged; one outcome row per such
     file. Give either ``lexicon`` (offline classifier) or ``client_factory``
     (a chat model, one client per task). ``pdf_decoder`` maps PDF bytes to
     page texts (default: the plain page format); ``ocr_backend`` is a
-    factory of the OCR callable, used for scans and images. Results and
+    factory of the OCR callable, used for scans and images. ``max_pages`` and
+    ``max_words`` bound the text that is classified. Results and
     rejects are written under the run folder; copies go to ``base``.
     """
     if (lexicon is None) == (client_factory is None):
@@ -60,9 +63,10 @@ def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataF
     taxonomy = FL.require_valid_taxonomy(taxonomy)
     if client_factory is not None:
         outcomes = MJ.chat_triage(spark, files, units, taxonomy, client_factory, out=out,
-                                  suffixes=suffixes, base=base, ocr_backend=ocr_backend)
+                                  suffixes=suffixes, base=base, ocr_backend=ocr_backend,
+                                  max_pages=max_pages, max_words=max_words)
     else:
-        extracted = RS.store(spark, X.extraction(files.select("file_id", "path"), units,
+        extracted = RS.store(spark, X.extraction(files.select("file_id", "path"), units, max_pages, max_words,
                                                  suffixes=suffixes), f"{out}/extracted")
         ocr = RS.store(spark, DC.ocr_waiting(files, extracted, ocr_backend), f"{out}/ocr")
         texts = X.merge_ocr(extracted, ocr)

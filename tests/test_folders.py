@@ -129,7 +129,18 @@ def test_requests_probe_a_broadcast_id_table(spark, inbox):
     requests = spark.createDataFrame([(1, os.path.join(inbox, "lease.pdf"))],
                                      "request_id long, path string")
     files = FO.read_named_files(requests)
-    out = io.StringIO()
+    resolved, out = FO.resolve_named(requests, files), io.StringIO()
+    resolved.collect()  # Spark measures the id table while it runs
     with contextlib.redirect_stdout(out):
-        FO.resolve_named(requests, files).explain("formatted")
+        resolved.explain("formatted")
     assert "BroadcastHashJoin" in out.getvalue()
+
+
+@pytest.mark.parametrize("limits, category", [({}, "contracts"), ({"max_pages": 1}, "Food"), ({"max_words": 1}, "Food")])
+def test_sort_folder_classifies_only_text_within_the_limits(spark, scratch, limits, category):
+    # A made-up file whose second page outweighs the first.
+    _write(scratch, "inbox/menu.pdf", b"%PDF-stub\nrecipe \flease contract")
+    lexicon = spark.createDataFrame([(1, "lease", 3), (3, "recipe", 2)], "category_id long, term string, weight int")
+    rows = FT.sort_folder(spark, os.path.join(scratch, "inbox"), os.path.join(scratch, "sorted"), _taxonomy(spark),
+                          lexicon=lexicon, **limits).collect()
+    assert [r["category"] for r in rows] == [category]
