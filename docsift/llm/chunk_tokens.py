@@ -14,6 +14,7 @@ executors need no copy of the file.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,6 +31,13 @@ MARKER = "▁"
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 #: Holds what a model may rewrite before it segments: ligatures, wide letters, tabs, runs of spaces.
 PROBE = f" a  b\tc\n {MARKER}d ﬁ ① Ａé  "
+#: Up to this letter, lower case and composed form of single letters are the same everywhere.
+LAST_LATIN = "ſ"
+#: Byte-level vocabularies write bytes as letters: most as the character of that number, these as later ones.
+BYTE_LETTERS = {byte: 162 + byte for byte in range(128, 161)} | {173: 323}
+#: Every Latin letter, and marks behind words.
+PLAIN_PROBES = ("The", "unforgettably,", "qzx.", "I", "Déjà?!", "x%%%", "l'",
+                *(f"a{chr(code)}b" for code in range(192, ord(LAST_LATIN) + 1) if chr(code).isalpha() and chr(code) != "İ"))
 
 
 class WordTable(dict):
@@ -87,16 +95,22 @@ def word_encoder(tokenizer: bytes):
     def whole(text: str) -> list[int]:
         return library.encode(text, add_special_tokens=False).ids
 
-    ends = {mark: whole(mark) for mark in ".,"}
+    marks = lru_cache(maxsize=10_000)(whole)
 
     def plain(word: str) -> list[int] | None:
-        """Ids of ASCII letters with at most one mark behind; these need no normalising or splitting."""
-        stem = word[:-1] if word[-1:] in ends else word
-        if stem.isascii() and stem.isalpha():
-            return [token.id for token in model.tokenize(stem.lower())] + ends.get(word[len(stem):], [])
-        return None
-
-    if any(plain(word) != whole(word) for word in ("The", "unforgettably,", "qzx.", "I")):
+        """Ids of Latin letters with any ASCII marks behind; these need no normalising or splitting."""
+        stem = word.rstrip(string.punctuation)
+        if not stem.isalpha():
+            return None
+        low = stem.lower()
+        if not low.isascii():
+            if max(stem) > LAST_LATIN or "İ" in stem:
+                return None
+            low = low.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = [token.id for token in model.tokenize(low)]
+        return ids if len(stem) == len(word) else ids + marks(word[len(stem):])
+
+    if any(plain(word) != whole(word) for word in PLAIN_PROBES):
         def plain(word: str) -> None:
             return None
 
