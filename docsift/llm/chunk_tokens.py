@@ -4,8 +4,8 @@ Both tokenizers here never join pieces across the white space that separates
 words, so a text's ids are the ids of its words in order. Natural text repeats
 its words, so a table from word to ids replaces most calls of the tokenizer.
 Each Python worker keeps its own table over all its tasks; it holds at most
-``TABLE_WORDS`` words between documents and starts anew beyond that, which changes
-no id. One table for the whole corpus would need a shuffle of every word and place.
+``TABLE_WORDS`` words between documents. Beyond that it keeps the half that it met
+first, where the common words are; this changes no id. One table for the whole corpus would need a shuffle of every word and place.
 
 Vocabulary files are read once by the caller and shipped with the job, so
 executors need no copy of the file.
@@ -17,7 +17,7 @@ import re
 import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -50,7 +50,9 @@ class WordTable(dict):
     def ids(self, words: list[str]) -> np.ndarray:
         """The ids of all words, joined by position."""
         if len(self) > TABLE_WORDS:
+            kept = list(islice(self.items(), TABLE_WORDS // 2))
             self.clear()
+            self.update(kept)
         if new := [word for word in set(words) if word not in self]:
             found = self.encode(new)
             ends = (4 * np.cumsum([0, *map(len, found)])).tolist()
