@@ -9,13 +9,12 @@ with no confidence.
 
 Scoring explodes each capped text into tokens, joins the lexicon and sums the
 weights per text in aggregates that Spark combines map-side; only a few numbers per text are
-shuffled. The taxonomy is read once into the driver (a bounded collect) and
-enters the plan as literals: the list of known ids and the id-to-name map.
+shuffled. Category names are joined from the taxonomy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import text as T
@@ -27,20 +26,17 @@ ERROR_EXPLANATION = "Erreur de classification"
 DEFAULT_MAX_CHARS = 4000
 
 
-def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame,
-                      categories: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean a lexicon; return (clean rows, dropped rows with a reason).
 
     Terms are stripped of whitespace at both ends and lower-cased. Rows with
     a null or empty term, a null weight or a category missing from the
     taxonomy are dropped; a repeated (category, term) keeps its largest
-    weight. The taxonomy's ids (``categories``, read once by the caller
-    when known) become a literal list, so no join is needed.
+    weight.
     """
-    ids = categories if categories is not None else taxonomy_categories(taxonomy)
-    marked = (lexicon
+    known = taxonomy.select("category_id", F.lit(True).alias("_known")).distinct()
+    marked = (lexicon.join(known, "category_id", "left")
               .withColumn("term_clean", F.lower(T.strip_ws("term")))
-              .withColumn("_known", F.col("category_id").isin(*ids) if ids else F.lit(False))
               .withColumn(
                   "reason",
                   F.when(F.col("term").isNull(), "null_term")
@@ -93,25 +89,15 @@ def blank_verdicts(texts: DataFrame, key: str = "doc_id", text_col: str = "text"
                     F.lit("empty").alias("status")))
 
 
-def taxonomy_names(taxonomy: DataFrame, max_rows: int = 10_000) -> dict[int, str]:
-    """Category id to name of a taxonomy, which must be a small dimension table."""
-    rows = taxonomy.select("category_id", "category").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"taxonomy has more than {max_rows} categories")
+def taxonomy_names(taxonomy: DataFrame) -> dict[int, str]:
+    """Category id to name, for prompts and folders, which need one entry for each category."""
+    rows = taxonomy.select("category_id", "category").collect()
     return {int(r[0]): r[1] for r in rows if r[0] is not None}
 
 
-def taxonomy_categories(taxonomy: DataFrame, max_rows: int = 10_000) -> list[int]:
-    """Category ids of a taxonomy, which must be a small dimension table."""
-    return sorted(taxonomy_names(taxonomy, max_rows))
-
-
-def category_name(names: dict[int, str], category_id: Column) -> Column:
-    """The name of an id from a map literal built from the taxonomy."""
-    if not names:
-        return F.lit(None).cast("string")
-    pairs = [x for cid, name in sorted(names.items()) for x in (F.lit(cid).cast("long"), F.lit(name))]
-    return F.try_element_at(F.create_map(*pairs), category_id)
+def taxonomy_categories(taxonomy: DataFrame) -> list[int]:
+    """Category ids that a reply may choose from."""
+    return sorted(taxonomy_names(taxonomy))
 
 
 def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
@@ -130,9 +116,9 @@ def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
     it: a shortened text was long, so not blank, and the blank test of any
     other row sees its original text. The table is thus read once.
     """
-    names = taxonomy_names(taxonomy)
-    categories = sorted(names)
-    clean, _ = normalize_lexicon(lexicon, taxonomy, categories)
+    names = taxonomy.groupBy(F.col("category_id").cast("long").alias("category_id")).agg(
+        F.min("category").alias("category"))
+    clean, _ = normalize_lexicon(lexicon, taxonomy)
     # Scoring is CPU work on each text: spread a table read as few splits.
     texts = spread(texts)
     if summarizer is None:
@@ -152,6 +138,5 @@ def classify_texts(texts: DataFrame, lexicon: DataFrame, taxonomy: DataFrame,
         .otherwise(F.col("category_id")).alias("category_id"),
         F.when(F.col("_blank"), F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
         F.when(F.col("_blank"), F.lit("empty")).otherwise(F.lit("ok")).alias("status"))
-    return verdicts.select(key, "category_id",
-                           category_name(names, F.col("category_id")).alias("category"),
-                           "confidence", "status")
+    return verdicts.join(names, "category_id", "left").select(
+        key, "category_id", "category", "confidence", "status")

@@ -89,15 +89,12 @@ class InvalidTaxonomy(ValueError):
     """Raised when a taxonomy cannot be used to route files."""
 
 
-def require_valid_taxonomy(taxonomy: DataFrame, max_rows: int = 10_000) -> DataFrame:
+def require_valid_taxonomy(taxonomy: DataFrame, named: int = 20) -> DataFrame:
     """Stop the run when any category row is invalid; else return the taxonomy.
 
-    A taxonomy is a small dimension table; its size is checked before the
-    validation result is brought to the driver.
+    The error names the first ``named`` invalid rows.
     """
-    if taxonomy.limit(max_rows + 1).count() > max_rows:
-        raise InvalidTaxonomy(f"taxonomy has more than {max_rows} rows")
-    bad = validate_taxonomy(taxonomy).where(~F.col("valid")).collect()
+    bad = validate_taxonomy(taxonomy).where(~F.col("valid")).take(named)
     if bad:
         names = ", ".join(f"{r['category_id']}:{r['category']!r}" for r in bad)
         raise InvalidTaxonomy(f"invalid taxonomy rows: {names}")

@@ -1,7 +1,7 @@
 """Chat prompts for the hosted-model classifier.
 
-The system message is built once from the taxonomy (a small table whose size
-is checked) and enters the plan as a literal, so it is constant-folded; the
+The system message is built once from the taxonomy (the model reads all of it
+with every text) and enters the plan as a literal, so it is constant-folded; the
 user message holds the first ``max_chars`` code points of the text.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from docsift.functions import text as T
 
 DEFAULT_MAX_CHARS = 4000
-MAX_CATEGORIES = 1000
 
 USER_PREFIX = "Document to classify:\n\n"
 
@@ -31,10 +30,8 @@ def system_message(categories: list[tuple[int, str, str]]) -> str:
 
 
 def taxonomy_rows(taxonomy: DataFrame) -> list[tuple[int, str, str]]:
-    rows = (taxonomy.select("category_id", "category", "description")
-            .limit(MAX_CATEGORIES + 1).collect())
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"taxonomy has more than {MAX_CATEGORIES} categories")
+    """Every category, for one message."""
+    rows = taxonomy.select("category_id", "category", "description").collect()
     return sorted((int(r[0]), r[1], r[2] or "") for r in rows)
 
 

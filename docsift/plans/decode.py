@@ -41,7 +41,7 @@ def ocr_images(spark: SparkSession, root: str, backend_factory=lambda: D.stub_oc
 
 
 def ocr_scanned_pdfs(spark: SparkSession, root: str, backend_factory=lambda: D.stub_ocr,
-                     render=D.stub_render_first_page) -> DataFrame:
+                     render=D.stub_render_first_page, dpi: int = D.DEFAULT_DPI) -> DataFrame:
     """OCR of page one of every scanned PDF; unrenderable files are rejected.
 
     Scans are chosen from the unit table (no page with text); the listing is
@@ -50,7 +50,7 @@ def ocr_scanned_pdfs(spark: SparkSession, root: str, backend_factory=lambda: D.s
     units = read_table(spark, root, "doc_units").select("file_id", "pos", "text", "unit_kind")
     scans = U.scanned_pdfs(units).select("file_id")
     payloads = _payloads(spark, root, P.PDF_SUFFIXES).join(scans, "file_id", "left_semi")
-    read = D.ocr_first_pages(spread(payloads), backend_factory, render)
+    read = D.ocr_first_pages(spread(payloads), backend_factory, render, dpi)
     return read.select("file_id", "text", "error",
                        F.when(F.col("error").isNull(), "ok").otherwise("unreadable").alias("status"))
 
@@ -60,7 +60,7 @@ ALL_SUFFIXES = P.FOLDER_SUFFIXES + P.IMAGE_SUFFIXES
 
 
 def ocr_waiting(files: DataFrame, extracted: DataFrame, backend_factory=lambda: D.stub_ocr,
-                render=D.stub_render_first_page) -> DataFrame:
+                render=D.stub_render_first_page, dpi: int = D.DEFAULT_DPI) -> DataFrame:
     """OCR of the extraction rows waiting for it: page one of scans, whole images.
 
     Only the payloads of those files leave the scan (a semi-join on
@@ -69,13 +69,13 @@ def ocr_waiting(files: DataFrame, extracted: DataFrame, backend_factory=lambda:
     waiting = extracted.where(F.col("status") == "needs_ocr").select("file_id", "route")
     routes = (files.select("file_id", "content").where(F.col("content").isNotNull())
               .join(waiting, "file_id"))
-    scans = D.ocr_first_pages(spread(routes.where(F.col("route") == "pdf")), backend_factory, render)
+    scans = D.ocr_first_pages(spread(routes.where(F.col("route") == "pdf")), backend_factory, render, dpi)
     images = D.ocr_images(spread(routes.where(F.col("route") == "image")), backend_factory)
     return scans.unionByName(images)
 
 
 def extract_text_with_ocr(spark: SparkSession, root: str, backend_factory=lambda: D.stub_ocr,
-                          render=D.stub_render_first_page) -> DataFrame:
+                          render=D.stub_render_first_page, dpi: int = D.DEFAULT_DPI) -> DataFrame:
     """One bounded text or one reject per PDF, Word or image file, OCR included.
 
     The extraction stage of ``extract_text``, widened to PNG and JPG files,
@@ -89,7 +89,7 @@ def extract_text_with_ocr(spark: SparkSession, root: str, backend_factory=lambda
     out = run_dir(spark, "extraction-ocr")
     extracted = RS.store(spark, X.extraction(files.select("file_id", "path"), units,
                                              suffixes=ALL_SUFFIXES), f"{out}/extracted")
-    ocr = RS.store(spark, ocr_waiting(files, extracted, backend_factory, render), f"{out}/ocr")
+    ocr = RS.store(spark, ocr_waiting(files, extracted, backend_factory, render, dpi), f"{out}/ocr")
     merged = X.merge_ocr(extracted, ocr)
     return merged.select("file_id", "route",
                          F.when(F.col("status") == "ok", F.col("head_text")).alias("text"),

@@ -43,7 +43,7 @@ def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataF
                lexicon: DataFrame | None = None, client_factory=None, pdf_decoder=None,
                ocr_backend=lambda: D.stub_ocr, out: str | None = None,
                suffixes: tuple[str, ...] = P.FOLDER_SUFFIXES, max_pages: int = U.DEFAULT_MAX_PAGES,
-               max_words: int = U.DEFAULT_MAX_WORDS) -> DataFrame:
+               max_words: int = U.DEFAULT_MAX_WORDS, dpi: int = D.DEFAULT_DPI) -> DataFrame:
     """Sort a listing (file_id, path, modification_time, length, content) into ``base``.
 
     Files with one of ``suffixes`` are triaged; one outcome row per such
@@ -51,7 +51,7 @@ def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataF
     (a chat model, one client per task). ``pdf_decoder`` maps PDF bytes to
     page texts (default: the plain page format); ``ocr_backend`` is a
     factory of the OCR callable, used for scans and images. ``max_pages`` and
-    ``max_words`` bound the text that is classified. Results and
+    ``max_words`` bound the text that is classified; scans are rendered at ``dpi``. Results and
     rejects are written under the run folder; copies go to ``base``.
     """
     if (lexicon is None) == (client_factory is None):
@@ -64,11 +64,11 @@ def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataF
     if client_factory is not None:
         outcomes = MJ.chat_triage(spark, files, units, taxonomy, client_factory, out=out,
                                   suffixes=suffixes, base=base, ocr_backend=ocr_backend,
-                                  max_pages=max_pages, max_words=max_words)
+                                  max_pages=max_pages, max_words=max_words, dpi=dpi)
     else:
         extracted = RS.store(spark, X.extraction(files.select("file_id", "path"), units, max_pages, max_words,
                                                  suffixes=suffixes), f"{out}/extracted")
-        ocr = RS.store(spark, DC.ocr_waiting(files, extracted, ocr_backend), f"{out}/ocr")
+        ocr = RS.store(spark, DC.ocr_waiting(files, extracted, ocr_backend, dpi=dpi), f"{out}/ocr")
         texts = X.merge_ocr(extracted, ocr)
         outcomes = RS.store(spark, TR.lexicon_outcomes(texts, lexicon, taxonomy),
                             f"{out}/outcomes")

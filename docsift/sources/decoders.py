@@ -38,6 +38,10 @@ PAGE_BREAK = "\f"
 _W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 
 
+#: Dots per inch at which scanned pages are rendered.
+DEFAULT_DPI = 200
+
+
 def _after_header(content: Column, header: bytes) -> tuple[Column, Column]:
     """(has header line, bytes after it) for a binary column."""
     n = len(header)
@@ -55,13 +59,11 @@ def stub_pdf_pages(files: DataFrame) -> DataFrame:
     valid = ok_header & F.coalesce(F.is_valid_utf8(body), F.lit(False))
     flagged = files.select("file_id", valid.alias("_ok"), body.alias("_body"),
                            F.length("content").alias("_n"))
-    good = flagged.where(F.col("_ok")).select(
-        "file_id", F.posexplode(F.split(F.col("_body"), PAGE_BREAK, -1)).alias("pos", "text"))
-    bad = flagged.where(~F.col("_ok")).select(
-        "file_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("text"),
-        F.when(F.col("_n") == 0, "empty payload").otherwise("not a readable PDF").alias("error"))
-    return good.select("file_id", F.col("pos").cast("int"), "text",
-                       F.lit(None).cast("string").alias("error")).unionByName(bad)
+    pages = F.when(F.col("_ok"), F.split(F.col("_body"), PAGE_BREAK, -1))
+    error = F.when(~F.col("_ok"), F.when(F.col("_n") == 0, "empty payload").otherwise("not a readable PDF"))
+    # An unreadable payload has no pages and keeps one row, for its error.
+    return flagged.where(F.col("_ok").isNotNull()).select(
+        "file_id", F.posexplode_outer(pages).alias("pos", "text"), error.alias("error"))
 
 
 def _decode_with(decoder: Callable[[bytes], list[str]]):
@@ -117,7 +119,7 @@ def stub_ocr(payload: bytes) -> str:
     return payload[len(IMAGE_HEADER) + 1:].decode("utf-8")
 
 
-def stub_render_first_page(payload: bytes, dpi: int = 200) -> bytes:
+def stub_render_first_page(payload: bytes, dpi: int = DEFAULT_DPI) -> bytes:
     """Page one of a plain-format PDF as a plain-format image."""
     if payload != PDF_HEADER and not payload.startswith(PDF_HEADER + b"\n"):
         raise ValueError("not a renderable PDF")
@@ -154,7 +156,11 @@ def ocr_images(files: DataFrame, backend_factory: Callable[[], Callable[[bytes],
 
 def ocr_first_pages(files: DataFrame,
                     backend_factory: Callable[[], Callable[[bytes], str]] = lambda: stub_ocr,
-                    render: Callable[[bytes], bytes] = stub_render_first_page) -> DataFrame:
-    """OCR text of page one of each PDF payload; unrenderable ones get an error."""
-    return files.select("file_id", "content").mapInPandas(_ocr_with(backend_factory, render),
-                                                          OCR_SCHEMA)
+                    render: Callable[[bytes, int], bytes] = stub_render_first_page,
+                    dpi: int = DEFAULT_DPI) -> DataFrame:
+    """OCR text of page one of each PDF payload; unrenderable ones get an error.
+
+    ``render`` turns a payload and a resolution into the image of page one.
+    """
+    return files.select("file_id", "content").mapInPandas(
+        _ocr_with(backend_factory, lambda payload: render(payload, dpi)), OCR_SCHEMA)

@@ -126,3 +126,10 @@ def test_ocr_fills_scans_and_images_and_rejects_what_it_cannot_read(spark):
         7: ("image", "unreadable", None, False),
         8: ("word", "ok", "Dear", False),
     }
+
+
+def test_renderer_gets_the_resolution(spark):
+    # A made-up payload and a renderer that only reports its resolution.
+    files = spark.createDataFrame([(1, bytearray(b"x"))], "file_id long, content binary")
+    read = D.ocr_first_pages(files, lambda: bytes.decode, lambda payload, dpi: str(dpi).encode(), dpi=300)
+    assert read.first()["text"] == "300"

@@ -166,3 +166,11 @@ def test_summary_with_hashed_embeddings_matches_python(spark):
             scored.append((score, pos, sentence))
         ranked = sorted(scored, key=lambda t: (t[0] is None, -(t[0] or 0.0), t[1]))
         assert got[doc_id] == (" ".join(s for _, _, s in ranked[:k]), True)
+
+
+def test_terms_of_all_pieces_of_a_text_are_counted(spark):
+    # Made-up pages: a word on two pages, and a text without letters.
+    rows = [(1, 0.0, "lease rent"), (1, 0.0, "rent"), (2, 1.0, "123")]
+    pieces = OFF.featurizer().transform(spark.createDataFrame(rows, "file_id long, label double, text string"))
+    got = {r["file_id"]: sorted(r["tf"].values) for r in OFF.summed_counts(pieces, "file_id").collect()}
+    assert got == {1: [1.0, 2.0], 2: []}
