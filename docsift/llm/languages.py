@@ -1,27 +1,39 @@
 """Language of whole texts by character models with interpolated Kneser-Ney smoothing.
 
 Texts become letters in lower case; everything else is one gap. All sequences of
-five letters or gaps in the labelled texts are counted with Spark. From these
-counts one model per language is made on the caller's side: sorted arrays of
-sequences, each packed into 60 bits, with their probabilities. A text gets the
-language with the lowest cross-entropy per letter. It is rejected if that is far
-higher than texts of the language have, measured on a sample of labelled texts.
+five letters or gaps in the labelled texts are counted with Spark, and so are the
+shorter sequences and contexts that smoothing needs. Tasks write all counts to the
+shared work folder as sorted arrays, each sequence packed into 60 bits. Tasks that
+judge texts map these files into memory, so models may outgrow any one process.
+
+A text gets the language with the lowest cross-entropy per letter. It is rejected
+if that is far higher than texts of the language have, measured on a sample of
+labelled texts.
 """
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsift.llm.storage import stored
+from docsift.session import run_dir
+
 ORDER = 5
 LETTER_BITS = 12
-#: Sequences that all models hold together; rarer ones are left out beyond that.
-MAX_SEQUENCES = 500_000
+#: Values that a worker keeps of sequences it has met; others are computed again each time.
+KEPT_VALUES = 1 << 23
 #: Labelled texts, about, that the rejection limits are taken from.
 CALIBRATION_TEXTS = 4_000
 #: Share of labelled texts beyond which a text counts as strange, and how many times as far off it has to be.
@@ -76,57 +88,148 @@ def batches_of_letters(column: pa.Array) -> Iterator[list[np.ndarray]]:
         yield held
 
 
-def _low(sequence: np.ndarray, order: int) -> np.ndarray:
-    return sequence & np.uint64((1 << LETTER_BITS * order) - 1)
+class Run(NamedTuple):
+    """Where a file holds sorted counts of one language: sequences of ``order`` letters, or their contexts."""
+
+    lang: str
+    order: int
+    contexts: bool
+    first: int
+    path: str
+    start: int
+    size: int
+    ones: int
+    twos: int
+
+
+def _levels(counts: DataFrame) -> DataFrame:
+    """``lang, order, contexts, sequence, n, kinds`` for all orders, from the counts of the longest sequences."""
+    levels, found = [], counts
+    for order in range(ORDER, 0, -1):
+        context = F.shiftright("sequence", LETTER_BITS).alias("sequence")
+        levels.append(found.select("lang", F.lit(order).alias("order"), F.lit(False).alias("contexts"), "sequence", "n",
+                                   F.lit(1).cast("long").alias("kinds")))
+        levels.append(found.groupBy("lang", context).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).select(
+            "lang", F.lit(order).alias("order"), F.lit(True).alias("contexts"), "sequence", "n", "kinds"))
+        # A shorter sequence counts once for each letter that can stand before it.
+        shorter = F.col("sequence").bitwiseAND(F.lit((1 << LETTER_BITS * (order - 1)) - 1)).alias("sequence")
+        found = found.groupBy("lang", shorter).agg(F.count("*").alias("n"))
+    return reduce(DataFrame.union, levels)
+
+
+def _write_models(counts: DataFrame) -> tuple[Run, ...]:
+    """Write all counts as sorted arrays to the shared work folder."""
+    folder = run_dir(counts.sparkSession, "language-models")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if len(batch)]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        values = np.stack([table[name].to_numpy() for name in ("sequence", "n", "kinds")])
+        langs = table["lang"].combine_chunks().dictionary_encode()
+        kinds = np.stack([langs.indices.to_numpy(), table["order"].to_numpy(), table["contexts"].to_numpy()])
+        starts = np.flatnonzero(np.append(True, (kinds[:, 1:] != kinds[:, :-1]).any(axis=0)))
+        system, path = FileSystem.from_uri(folder)
+        system.create_dir(path, recursive=True)
+        name = uuid.uuid4().hex
+        with system.open_output_stream(f"{path}/{name}") as out:
+            out.write(values.tobytes())
+        runs = [Run(langs.dictionary[int(kinds[0, a])].as_py(), int(kinds[1, a]), bool(kinds[2, a]), int(values[0, a]),
+                    f"{folder}/{name}", int(a), int(b - a), int((values[1, a:b] == 1).sum()), int((values[1, a:b] == 2).sum()))
+                for a, b in zip(starts, [*starts[1:], len(table)])]
+        yield pa.RecordBatch.from_pylist([run._asdict() for run in runs])
+
+    place = ["lang", "order", "contexts", "sequence"]
+    written = _levels(counts).repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(
+        write, "lang string, order long, contexts boolean, first long, path string, start long, size long, ones long, twos long")
+    return tuple(sorted(Run(*row) for row in written.collect()))
+
+
+def _mapped(uri: str) -> np.ndarray:
+    """Sequences, counts and kinds of a file, mapped into memory."""
+    system, path = FileSystem.from_uri(uri)
+    if isinstance(system, LocalFileSystem):
+        return np.memmap(path, np.int64, "r").reshape(3, -1)
+    with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:
+        shutil.copyfileobj(source, copy)
+        copy.flush()
+        return np.memmap(copy, np.int64, "r").reshape(3, -1)
+
+
+def _look_up(runs: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Count and kinds of each sequence; 0 for those that are missing."""
+    keys, place = np.unique(wanted, return_inverse=True)
+    found = np.zeros((2, len(keys)))
+    bounds = [*np.searchsorted(keys, [run[0, 0] for run in runs]), len(keys)]
+    for run, a, b in zip(runs, bounds, bounds[1:]):
+        at = np.minimum(np.searchsorted(run[0], keys[a:b]), run.shape[1] - 1)
+        found[:, a:b] = run[1:, at] * (run[0, at] == keys[a:b])
+    return found[:, place]
 
 
 class CharacterModel:
     """Probabilities of the last letter of a sequence, given the others, in one language."""
 
-    def __init__(self, found: np.ndarray, counts: np.ndarray):
-        self.levels = []
-        for order in range(ORDER, 0, -1):
-            ones, twos = (counts == 1).sum(), (counts == 2).sum()
-            discount = ones / (ones + 2 * twos) if ones and twos else 0.5
-            contexts, place, kinds = np.unique(found >> np.uint64(LETTER_BITS), return_inverse=True, return_counts=True)
-            totals = np.bincount(place, counts)
-            self.levels.append((found, np.maximum(counts - discount, 0) / totals[place],
-                                contexts, discount * kinds / totals))
-            # A shorter sequence counts once for each letter that can stand before it.
-            found, counts = np.unique(_low(found, order - 1), return_counts=True)
+    def __init__(self, runs: list[Run], files: dict[str, np.ndarray]):
+        self.counts: dict[tuple[int, bool], list[np.ndarray]] = defaultdict(list)
+        rare = np.zeros((ORDER + 1, 2))
+        for run in sorted(runs):
+            self.counts[run.order, run.contexts].append(np.asarray(files[run.path])[:, run.start:run.start + run.size])
+            rare[run.order] += (0, 0) if run.contexts else (run.ones, run.twos)
+        self.discounts = [ones / (ones + 2 * twos) if ones and twos else 0.5 for ones, twos in rare]
 
     def probability(self, wanted: np.ndarray) -> np.ndarray:
         result = np.full(len(wanted), 0.5 ** LETTER_BITS)
         for order in range(1, ORDER + 1):
-            found, own, contexts, rest = self.levels[ORDER - order]
-            sequence = _low(wanted, order)
-            result = result * _look_up(contexts, rest, sequence >> np.uint64(LETTER_BITS), 1.0)
-            result += _look_up(found, own, sequence, 0.0)
+            sequence, discount = wanted & ((1 << LETTER_BITS * order) - 1), self.discounts[order]
+            count, _ = _look_up(self.counts[order, False], sequence)
+            total, kinds = _look_up(self.counts[order, True], sequence >> LETTER_BITS)
+            result *= np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
+            result += np.maximum(count - discount, 0) / np.maximum(total, 1)
         return result
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+class Surprise:
+    """Bits that each sequence costs in each language; those met first are kept, as far as there is room."""
+
+    def __init__(self, runs: tuple[Run, ...]):
+        files = {path: _mapped(path) for path in {run.path for run in runs}}
+        self.models = [CharacterModel([run for run in runs if run.lang == lang], files)
+                       for lang in sorted({run.lang for run in runs})]
+        self.known = np.zeros(1, np.int64)
+        self.bits = self._compute(self.known)
+
+    def _compute(self, wanted: np.ndarray) -> np.ndarray:
+        return np.stack([-np.log2(model.probability(wanted)) for model in self.models], axis=1).astype(np.float32)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.known, wanted), len(self.known) - 1)
+        bits = self.bits[at]
+        missing = np.flatnonzero(self.known[at] != wanted)
+        if len(missing):
+            new, place = np.unique(wanted[missing], return_inverse=True)
+            computed = self._compute(new)
+            bits[missing] = computed[place]
+            if self.bits.size + computed.size <= KEPT_VALUES:
+                at = np.searchsorted(self.known, new)
+                self.known, self.bits = np.insert(self.known, at, new), np.insert(self.bits, at, computed, axis=0)
+        return bits
+
+
+#: A worker judges many batches and tasks by the same models.
+surprise = lru_cache(maxsize=1)(Surprise)
 
 
 class LanguageModels:
-    """The character models of all languages and the limits of rejection."""
+    """The character models of all languages, by their files, and the limits of rejection."""
 
-    def __init__(self, models: dict[str, CharacterModel]):
-        self.models = models
-        self.names = sorted(models)
-        self.known = np.unique(np.concatenate([np.zeros(1, np.uint64), *(m.levels[0][0] for m in models.values())]))
-        self.surprise = self._surprise(self.known)
+    def __init__(self, runs: tuple[Run, ...]):
+        self.runs = runs
+        self.names = sorted({run.lang for run in runs})
         #: For each language the usual cross-entropy, and how far off a text of one letter may be.
         self.usual, self.limits = np.zeros(len(self.names)), np.full(len(self.names), np.inf)
 
-    def _surprise(self, wanted: np.ndarray) -> np.ndarray:
-        out = np.empty((len(wanted), len(self.names)), dtype=np.float32)
-        for i, name in enumerate(self.names):
-            out[:, i] = -np.log2(self.models[name].probability(wanted))
-        return out
-
     def choose(self, texts: list[np.ndarray]) -> dict[str, np.ndarray]:
         """Language (-1: none), certainty, cross-entropy, number of letters and rejection of each text."""
         sizes = np.array([len(codes) - ORDER + 1 for codes in texts])
@@ -134,12 +237,9 @@ class LanguageModels:
         lettered = np.array([bool(codes.any()) for codes in texts]) & bool(self.names)
         if lettered.any():
             wanted = sequences([codes for codes, has in zip(texts, lettered) if has])
-            at = np.minimum(np.searchsorted(self.known, wanted), len(self.known) - 1)
-            surprise = self.surprise[at]
-            new = np.flatnonzero(self.known[at] != wanted)
-            surprise[new] = self._surprise(wanted[new])
+            bits = surprise(self.runs).of(wanted.view(np.int64))
             starts = np.concatenate([[0], np.cumsum(sizes[lettered])[:-1]])
-            entropy[lettered] = np.add.reduceat(surprise, starts, axis=0, dtype=np.float64) / sizes[lettered, None]
+            entropy[lettered] = np.add.reduceat(bits, starts, axis=0, dtype=np.float64) / sizes[lettered, None]
         if not self.names:
             zero = np.zeros(len(texts))
             return {"best": zero.astype(int) - 1, "score": zero, "entropy": zero, "size": sizes, "rejected": zero == 0}
@@ -177,19 +277,8 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
                                               "sequence": pa.array(found.view(np.int64)), "n": pa.array(counts)})
 
     counts = (rows.mapInArrow(count, "lang string, sequence long, n long")
-              .groupBy("lang", "sequence").agg(F.sum("n").alias("n"))).persist()
-    total = counts.count()
-    if total > MAX_SEQUENCES:
-        counts_kept = counts.where(F.col("n") > counts.approxQuantile("n", [1 - MAX_SEQUENCES / total], 0.001)[0])
-    else:
-        counts_kept = counts
-    table = counts_kept.toArrow().to_pandas()  # without an object for each row
-    counts.unpersist()
-    models = {}
-    for lang, part in table.groupby("lang"):
-        part = part.sort_values("sequence")
-        models[lang] = CharacterModel(part["sequence"].to_numpy().view(np.uint64), part["n"].to_numpy())
-    learned = LanguageModels(models)
+              .groupBy("lang", "sequence").agg(F.sum("n").alias("n")))
+    learned = LanguageModels(_write_models(stored(counts, "language-counts")))
 
     one_in = max(1, rows.count() // CALIBRATION_TEXTS)
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,15 @@ def test_languages_and_their_rejection(spark):
     assert {r.lang for r in detect_languages(docs, learn_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_language_beside_a_very_large_one(spark):
+    # Made-up letters: more than half a million different sequences of one language, each seen about once.
+    made_up = np.random.default_rng(5).integers(ord("a"), ord("z") + 1, 800_000).astype(np.uint8).tobytes().decode()
+    rare = "ðæt wæs gód cyning"
+    docs = spark.createDataFrame([(1, made_up, "large"), (2, rare, "rare")], "doc_id long, text string, lang string")
+    found = {row.id: row.lang for row in detect_languages(docs, learn_languages(docs)).collect()}
+    assert found == {1: "large", 2: "rare"}
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = document_quality(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out")
