@@ -7,8 +7,7 @@ shared work folder as sorted arrays, each sequence packed into 60 bits. Tasks th
 judge texts map these files into memory, so models may outgrow any one process.
 
 A text gets the language with the lowest cross-entropy per letter. It is rejected
-if that is far higher than texts of the language have, measured on a sample of
-labelled texts.
+if that is far higher than the labelled texts of the language have.
 """
 
 from __future__ import annotations
@@ -34,10 +33,10 @@ ORDER = 5
 LETTER_BITS = 12
 #: Values that a worker keeps of sequences it has met; others are computed again each time.
 KEPT_VALUES = 1 << 23
-#: Labelled texts, about, that the rejection limits are taken from.
-CALIBRATION_TEXTS = 4_000
 #: Share of labelled texts beyond which a text counts as strange, and how many times as far off it has to be.
 CALIBRATION_SHARE, CALIBRATION_MARGIN = 0.999, 2.0
+#: Quantiles are off by one in so many texts at most.
+QUANTILE_ACCURACY = 100_000
 #: Letters from which a longer text makes the choice no more certain, and its entropy no steadier.
 CERTAIN_LETTERS, STEADY_LETTERS = 20, 100
 #: Sequences counted or looked up at once.
@@ -254,9 +253,9 @@ class LanguageModels:
 def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModels:
     """Learn from all rows that have a language; null and empty texts teach nothing.
 
-    The counts cover every labelled text. The limits of rejection come from a
-    sample of about ``CALIBRATION_TEXTS``. Without labelled rows there is no
-    language and every text is rejected.
+    The counts cover every labelled text, and so do the limits of rejection, each
+    language by itself. Without labelled rows there is no language and every text
+    is rejected.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
@@ -280,15 +279,15 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
               .groupBy("lang", "sequence").agg(F.sum("n").alias("n")))
     learned = LanguageModels(_write_models(stored(counts, "language-counts")))
 
-    one_in = max(1, rows.count() // CALIBRATION_TEXTS)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    seen = detect_languages(sample.select(F.lit(0).alias("doc_id"), "text"), learned).where("letters > 0").toPandas()
-    for i, lang in enumerate(learned.names):
-        own = seen[seen["lang"] == lang]
-        if len(own):
-            learned.usual[i] = own["entropy"].median()
-            off = (own["entropy"] - learned.usual[i]) * np.sqrt(own["letters"].clip(upper=STEADY_LETTERS))
-            learned.limits[i] = CALIBRATION_MARGIN * max(off.quantile(CALIBRATION_SHARE), 1.0)
+    seen = detect_languages(rows.select(F.lit(0).alias("doc_id"), "text"), learned).where("letters > 0")
+    seen = stored(seen.select("lang", "entropy", "letters"), "language-entropies")
+    usual = seen.groupBy("lang").agg(F.percentile_approx("entropy", 0.5, QUANTILE_ACCURACY).alias("usual"))
+    off = (F.col("entropy") - F.col("usual")) * F.sqrt(F.least("letters", F.lit(STEADY_LETTERS)))
+    limits = seen.join(F.broadcast(usual), "lang").groupBy("lang", "usual").agg(
+        F.percentile_approx(off, CALIBRATION_SHARE, QUANTILE_ACCURACY).alias("off"))
+    for row in limits.collect():
+        i = learned.names.index(row.lang)
+        learned.usual[i], learned.limits[i] = row.usual, CALIBRATION_MARGIN * max(row.off, 1.0)
     return learned
 
 

@@ -75,6 +75,20 @@ def test_rare_language_beside_a_very_large_one(spark):
     assert found == {1: "large", 2: "rare"}
 
 
+def test_limits_of_a_rare_language_come_from_all_its_texts(spark):
+    # Made-up texts: one of the rare language's forty is far less regular than the others.
+    rng = random.Random(3)
+    common = [("a", " ".join(rng.choice(["aab", "baa", "abab"]) for _ in range(6))) for _ in range(9000)]
+    rare = [("c", " ".join(rng.choice(["ccd", "ddc"]) for _ in range(40))) for _ in range(39)]
+    rare.append(("c", "".join(rng.choice("cdefgh") for _ in range(150))))
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(common + rare)], "doc_id long, lang string, text string")
+    models = learn_languages(docs)
+    found = detect_languages(docs, models).where("id >= 9000").collect()
+    assert {(row.lang, row.rejected) for row in found} == {("c", False)}
+    alone = learn_languages(docs.where("lang = 'c'"))
+    assert models.limits[1] == pytest.approx(alone.limits[0]) and models.usual[1] == pytest.approx(alone.usual[0])
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = document_quality(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out")
