@@ -2,8 +2,9 @@
 
 The items are indexed for BM25. Every passage of every document is a query, and
 block-max WAND finds all items whose score reaches a share of the score that an
-item has for itself, without scoring the others. A hit counts as a leak if word
-sequences of both the item's question and its answer stand in the passage.
+item has for itself, without scoring the others. A hit counts as a leak if enough
+word sequences of the item stand in the passage; of an item with a separate answer,
+enough of both the question and the answer.
 
 Passages overlap by half and are twice as long as the longest item, so each copy of
 an item lies in one passage as a whole.
@@ -26,15 +27,13 @@ from docsift.llm.shingles import shingle_hashes, text_slices, word_hashes
 K1, B = 1.2, 0.75
 #: Share of an item's own BM25 score that a passage needs.
 LEAST_SCORE = 0.5
-#: Share of the word sequences of question and answer that must stand in the passage.
+#: Share of the word sequences of an item, or of its question and answer each, that must stand in the passage.
 LEAST_OVERLAP = 0.5
 SEQUENCE = 3
 #: What common terms may add to an item's score in the first look at a passage.
 COMMON_SHARE = 0.25
 #: Postings under one maximum.
 BLOCK = 64
-#: Part of an item without a separate answer that counts as its answer.
-ANSWER_PART = 0.25
 #: Items searched in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 50_000
 
@@ -61,8 +60,9 @@ class BenchmarkIndex:
         words, parts = [], []
         answers = [len(w) for w in _words(pa.array(items["answer"], pa.string()))]
         for own, answer in zip(_words(texts), answers):
-            cut = len(own) - (answer or round(len(own) * ANSWER_PART))
-            cut = min(max(cut, SEQUENCE), len(own) - SEQUENCE) if len(own) >= 2 * SEQUENCE else None
+            cut = None
+            if 0 < answer < len(own) and len(own) >= 2 * SEQUENCE:
+                cut = min(max(len(own) - answer, SEQUENCE), len(own) - SEQUENCE)
             words.append(own)
             parts.append([_sequences(own)] * 2 if cut is None else [_sequences(own[:cut]), _sequences(own[cut:])])
         # Items of fewer words than a sequence can't be told from ordinary text.
@@ -193,8 +193,8 @@ def _sequences(words: np.ndarray) -> np.ndarray:
 def benchmark_indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     """Indexes of all items ``(item_id, text)`` or ``(item_id, question, answer)``, ``ITEMS_PER_PASS`` or so in each.
 
-    Without a column ``answer`` the last quarter of a text counts as the answer. Null
-    texts are empty. Items of fewer than three words are never found.
+    Items without an answer are compared as a whole. Null texts are empty. Items of
+    fewer than three words are never found.
     """
     text = "question" if "question" in benchmark.columns else "text"
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit("")
@@ -208,6 +208,7 @@ def benchmark_indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, item_id, score, question_overlap, answer_overlap`` for each item that leaked into a document.
 
+    Both overlaps of an item without a separate answer are that of the whole item.
     All passages of the whole text are searched. Null and empty texts have no
     leaks. Repeated rows of documents or items give repeated rows. Other columns
     are not read.

@@ -103,9 +103,18 @@ ITEM = "who wrote the very long book about seven grey whales in winter answer no
 
 @pytest.mark.parametrize("text, leaks", [
     (f"{'filler word ' * 500} {ITEM.upper()} {'more text ' * 300}", 1), (ITEM.replace("seven", "nine"), 1), (ITEM[:40], 0),
+    (" ".join(ITEM.split()[:14]), 1),
     (" ".join(sorted(ITEM.split())), 0), ("the very long winter about that book", 0), (None, 0), ("", 0)])
 def test_leaks(spark, text, leaks):
     items = spark.createDataFrame([(7, ITEM), (8, None), (9, "the"), (10, "some other item about a red fox and its den")], "item_id long, text string")
     docs = spark.createDataFrame([(1, text, 0)], "doc_id long, text string, score int")
     assert [r.item_id for r in find_leaks(docs, items).collect()] == [7] * leaks
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_separate_answers_must_leak_too(spark):
+    question, answer = ITEM.split(" answer ")
+    items = spark.createDataFrame([(7, question, answer), (8, "some other item about a red fox", "and its den")],
+                                  "item_id long, question string, answer string")
+    docs = spark.createDataFrame([(1, question), (2, ITEM.replace(" answer ", " "))], "doc_id long, text string")
+    assert [(r.id, r.item_id) for r in find_leaks(docs, items).collect()] == [(2, 7)]
