@@ -4,7 +4,8 @@ A page becomes a list of text blocks. Blocks with the same path of tags and
 classes from the root share their statistics: characters and punctuation marks
 per block, without text inside links. Both are smoothed along the page and fused
 to one score; paths well below the page's mean are not content. The element that
-holds nearly all content is the article, and all its blocks are the text.
+holds nearly all content is the article, and all its blocks are the text. Unless the
+page declares it as such, containers beside it that hold content belong to it too.
 
 What its tag, role, class or id declares to be something else (menus, page
 headers, footers, sidebars, notices, adverts, forms, comments) is left out first.
@@ -183,6 +184,11 @@ def _content(blocks: list[Block]) -> np.ndarray:
     return (fused >= THRESHOLD * fused.mean()) & (characters > 0)
 
 
+def _container(block: Block) -> Element:
+    """The innermost element around a block that isn't part of a text itself."""
+    return next(element for element in reversed(block.parents) if element.tag not in TEXT_BLOCKS)
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: white space inside a block is one space, blocks are lines."""
     blocks = text_blocks(html or "")
@@ -202,7 +208,8 @@ def main_text(html: str | None) -> str:
         i for i, element in enumerate(around) if element.tag == "main"]
     article = max((i for i, element in enumerate(around) if element.tag not in TEXT_BLOCKS), default=0)
     article = around[named[-1] if named else article]
-    inside = [block for block in blocks if article in block.parents]
+    beside = set() if named else {_container(block) for block, chosen in zip(blocks, content) if chosen}
+    inside = [block for block in blocks if article in block.parents or _container(block) in beside]
     if not any(x.tag == "h1" for block in inside for x in block.parents):
         before = blocks[:blocks.index(inside[0])]
         inside = [block for block in before if block.parents[-1].tag == "h1"][-1:] + inside

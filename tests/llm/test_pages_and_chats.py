@@ -23,6 +23,14 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == TEXT
 
 
+def test_content_beside_the_largest_container_is_kept():
+    lead, end = "What the story is about, in one sentence.", "Where it ended, and when."
+    body = [f"Sentence {i} of the story, with some more words, as stories have." for i in range(8)]
+    page = (f"<body><div class=lead><p>{lead}</p></div><div class=body>{''.join(f'<p>{p}</p>' for p in body)}</div>"
+            f"<div class=last><h2>End</h2><p>{end}</p></div><div class=tools><span>Print</span></div></body>")
+    assert main_text(page) == "\n".join([lead, *body, "End", end])
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<article><p>a\n\t b<p>c", "x"), (3, "<article><p>a\n\t b<p>c", "x"), (None, "<nav>n</nav>", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
