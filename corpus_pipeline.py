@@ -44,9 +44,9 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of what is left."""
+    """The SentencePiece ids of what is left, and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs, model).withColumnRenamed("id", "doc_id")
+    return encode_pieces(docs, model, decode=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from docsift.llm.chunk_tokens import encode_pieces
 from docsift.llm.fingerprints import differing_leaves, fingerprint, fingerprint_likeness, merkle_fingerprint
 from docsift.llm.shards import balanced_shards, even_cuts, greedy_cuts, smallest_capacity
@@ -34,6 +35,12 @@ def test_pieces_equal_the_library(docs):
         assert (row.tokens, row.decoded) == (ids, library.decode(ids) if ids else "")
 
 
+def test_last_stage_decodes_its_ids(spark):
+    docs = spark.createDataFrame([(1, "Some plain words."), (2, None)], "doc_id long, text string")
+    found = {row.doc_id: (len(row.tokens) > 0, row.decoded) for row in corpus_pipeline.token_ids(spark, docs, "").collect()}
+    assert found == {1: (True, "Some plain words."), 2: (False, "")}
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
