@@ -82,6 +82,17 @@ def test_offline_classifier_predicts_known_categories(spark, sf001):
     assert all(0.0 <= r["confidence"] <= 1.0 for r in rows)
 
 
+def test_offline_classifier_learns_every_category_of_the_taxonomy(spark, sf001, scratch):
+    # Made-up tables: the verdicts of category 4 belong to a fifth one.
+    fifth = F.when(F.col("category_id") == 4, 5).otherwise(F.col("category_id")).cast("long")
+    for name in ("verdict_log", "taxonomy", "doc_units"):
+        table = read_table(spark, sf001, name)
+        table = table.withColumn("category_id", fifth) if "category_id" in table.columns else table
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    found = model_jobs.train_offline_classifier(spark, scratch).select("category_id").distinct().collect()
+    assert 5 in {row.category_id for row in found}
+
+
 # Vocabularies made up for the test: each category draws from its own words.
 WORDS = {1: "lease tenant clause signed party term", 2: "passport birth certificate identity",
          3: "recipe flour sugar oven bake", 4: "misc note memo draft"}
