@@ -33,6 +33,8 @@ ORDER = 5
 LETTER_BITS = 12
 #: Values that a worker keeps of sequences it has met; others are computed again each time.
 KEPT_VALUES = 1 << 23
+#: Bits of the hash that finds most of the kept sequences at once.
+SLOT_BITS = 21
 #: Share of labelled texts beyond which a text counts as strange, and how many times as far off it has to be.
 CALIBRATION_SHARE, CALIBRATION_MARGIN = 0.999, 2.0
 #: Quantiles are off by one in so many texts at most.
@@ -189,6 +191,10 @@ class CharacterModel:
         return result
 
 
+def _slot(sequence: np.ndarray) -> np.ndarray:
+    return (sequence.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+
 class Surprise:
     """Bits that each sequence costs in each language; those met first are kept, as far as there is room."""
 
@@ -198,14 +204,17 @@ class Surprise:
                        for lang in sorted({run.lang for run in runs})]
         self.known = np.zeros(1, np.int64)
         self.bits = self._compute(self.known)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
 
     def _compute(self, wanted: np.ndarray) -> np.ndarray:
         return np.stack([-np.log2(model.probability(wanted)) for model in self.models], axis=1).astype(np.float32)
 
     def of(self, wanted: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, wanted), len(self.known) - 1)
+        at = self.slots[_slot(wanted)]
+        other = np.flatnonzero(self.known[at] != wanted)  # new, or in a slot that another sequence has
+        at[other] = np.minimum(np.searchsorted(self.known, wanted[other]), len(self.known) - 1)
         bits = self.bits[at]
-        missing = np.flatnonzero(self.known[at] != wanted)
+        missing = other[self.known[at[other]] != wanted[other]]
         if len(missing):
             new, place = np.unique(wanted[missing], return_inverse=True)
             computed = self._compute(new)
@@ -213,6 +222,7 @@ class Surprise:
             if self.bits.size + computed.size <= KEPT_VALUES:
                 at = np.searchsorted(self.known, new)
                 self.known, self.bits = np.insert(self.known, at, new), np.insert(self.bits, at, computed, axis=0)
+                self.slots[_slot(self.known)] = np.arange(len(self.known))
         return bits
 
 
