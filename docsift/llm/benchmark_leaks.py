@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.llm.shingles import shingle_hashes, text_slices, word_hashes
+from docsift.llm.storage import stored
 
 K1, B = 1.2, 0.75
 #: Share of an item's own BM25 score that a passage needs.
@@ -52,10 +53,22 @@ class Hit(NamedTuple):
     answer: float
 
 
+class ItemStatistics(NamedTuple):
+    """Number and mean length of all items, and how many of them hold each term, terms ascending."""
+
+    items: int
+    mean_words: float
+    terms: np.ndarray
+    spread: np.ndarray
+
+
 class BenchmarkIndex:
-    """An inverted index of items ``(item_id, question, answer)`` with scores relative to each item's own."""
+    """An inverted index of items ``(item_id, question, answer)`` with scores relative to each item's own.
 
-    def __init__(self, items: pd.DataFrame):
+    ``corpus`` describes all items of the benchmark, of which these may be a part.
+    """
+
+    def __init__(self, items: pd.DataFrame, corpus: ItemStatistics):
         texts = pa.array(items["question"] + "\n" + items["answer"], pa.string())
         words, parts = [], []
         answers = [len(w) for w in _words(pa.array(items["answer"], pa.string()))]
@@ -76,9 +89,9 @@ class BenchmarkIndex:
         pairs, counts = np.unique(places * max(len(words), 1) + owner, return_counts=True)
         term, item = np.divmod(pairs, max(len(words), 1))
         sizes = np.bincount(owner, minlength=len(words))
-        spread = np.bincount(term, minlength=len(self.terms))
-        rarity = np.log(1 + (len(words) - spread + 0.5) / (spread + 0.5))
-        scores = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[item] / max(sizes.mean(), 1) if words else 1))
+        spread = corpus.spread[np.searchsorted(corpus.terms, self.terms)]
+        rarity = np.log(1 + (corpus.items - spread + 0.5) / (spread + 0.5))
+        scores = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[item] / max(corpus.mean_words, 1)))
         scores = scores / np.bincount(item, scores, minlength=len(words))[item]
         bounds = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.postings = []
@@ -194,15 +207,34 @@ def benchmark_indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     """Indexes of all items ``(item_id, text)`` or ``(item_id, question, answer)``, ``ITEMS_PER_PASS`` or so in each.
 
     Items without an answer are compared as a whole. Null texts are empty. Items of
-    fewer than three words are never found.
+    fewer than three words are never found. How rare a term is and how long items are
+    on average is counted over all items, so scores don't depend on the passes.
     """
     text = "question" if "question" in benchmark.columns else "text"
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select("item_id", F.coalesce(text, F.lit("")).alias("question"),
                              F.coalesce(answer, F.lit("")).alias("answer"))
     passes = -(-items.count() // ITEMS_PER_PASS)
+    items = items.withColumn("pass", F.pmod(F.xxhash64("item_id", "question"), F.lit(max(passes, 1))))
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, part in zip(_words(batch.column("text")), batch.column("pass").to_pylist()):
+                if len(own) >= SEQUENCE:
+                    held = np.unique(own).view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"pass": pa.array([part] * len(held), pa.int64()), "term": pa.array(held),
+                                                      "words": pa.array([len(own)] + [None] * (len(held) - 1), pa.int64())})
+
+    text = F.concat_ws("\n", "question", "answer").alias("text")
+    held = stored(items.select("pass", text).mapInArrow(terms, "pass long, term long, words long"), "item-terms")
+    count, mean = held.agg(F.count("words"), F.coalesce(F.avg("words"), F.lit(0.0))).first()
+    spread = held.groupBy("term").agg(F.count("*").alias("spread"), F.collect_set("pass").alias("passes"))
     for i in range(passes):
-        yield BenchmarkIndex(items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == i).toPandas())
+        own = spread.where(F.array_contains("passes", F.lit(i).cast("long"))).select("term", "spread").toPandas()
+        known = own["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(known)
+        corpus = ItemStatistics(count, mean, known[order], own["spread"].to_numpy(np.int64)[order])
+        yield BenchmarkIndex(items.where(F.col("pass") == i).toPandas(), corpus)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

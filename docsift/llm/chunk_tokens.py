@@ -3,9 +3,10 @@
 Both tokenizers here never join pieces across the white space that separates
 words, so a text's ids are the ids of its words in order. Natural text repeats
 its words, so a table from word to ids replaces most calls of the tokenizer.
-Each Python worker keeps its own table over all its tasks; it holds at most
-``TABLE_WORDS`` words between documents. Beyond that it keeps the half that it met
-first, where the common words are; this changes no id. One table for the whole corpus would need a shuffle of every word and place.
+Each Python worker has its own table, and drops that of a SentencePiece model when
+a task ends. It holds at most ``TABLE_WORDS`` words between documents. Beyond that it
+keeps the half that it met first, where the common words are; this changes no id. One
+table for the whole corpus would need a shuffle of every word and place.
 
 Vocabulary files are read once by the caller and shipped with the job, so
 executors need no copy of the file.
@@ -151,6 +152,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
             if decode:
                 columns["decoded"] = pa.array([to_text(ids.tolist()) if len(ids) else "" for ids in texts], pa.string())
             yield pa.RecordBatch.from_pydict(columns)
+        piece_encoder.cache_clear()  # workers outlive their tasks, and other stages need the memory
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "id long, tokens array<int>" + ", decoded string" * decode)

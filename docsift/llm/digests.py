@@ -14,6 +14,7 @@ from docsift.llm.main_text import extract_main_text
 from docsift.llm.near_duplicates import near_duplicate_groups
 from docsift.llm.quality_rules import learn_quality, text_statistics
 from docsift.llm.shards import balanced_shards
+from docsift.llm.similar_fingerprints import similar_groups
 from docsift.llm.storage import stored
 from docsift.llm.token_files import read_token_files, with_checksum, write_token_files
 from docsift.session import run_dir
@@ -69,6 +70,12 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.selectExpr("id as doc_id", "n_shingles", "component_id", "id = component_id as kept")
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, and groups of those that differ in at most two bits."""
+    groups = similar_groups(read_table(spark, root, "documents"), words=3, distance=2)
+    return groups.selectExpr("id as doc_id", "lower(lpad(hex(fingerprint), 16, '0')) as fingerprint", "component_id")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each document is of good quality, learned from four fifths of the labels."""
     docs = read_table(spark, root, "documents").select("doc_id", text_statistics("text").alias("statistics"))

@@ -7,7 +7,9 @@ shared work folder as sorted arrays, each sequence packed into 60 bits. Tasks th
 judge texts map these files into memory, so models may outgrow any one process.
 
 A text gets the language with the lowest cross-entropy per letter. It is rejected
-if that is far higher than the labelled texts of the language have.
+if that is far higher than other texts of the language have. What these have is
+measured on texts outside the model: half of the labelled texts is judged by
+counts from the other half, and the other way round.
 """
 
 from __future__ import annotations
@@ -264,33 +266,41 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     """Learn from all rows that have a language; null and empty texts teach nothing.
 
     The counts cover every labelled text, and so do the limits of rejection, each
-    language by itself. Without labelled rows there is no language and every text
-    is rejected.
+    language by itself. A language whose texts all lie in one half, such as one with
+    a single text, has no limit. Without labelled rows there is no language and every
+    text is rejected.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
+        F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int").alias("half"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        totals: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), dtype=object)
-            for lang in set(langs):
-                for texts in batches_of_letters(batch.column("text").filter(pa.array(langs == lang))):
+            owners = list(zip(batch.column("lang").to_pylist(), batch.column("half").to_pylist()))
+            for owner in set(owners):
+                for texts in batches_of_letters(batch.column("text").filter(pa.array([own == owner for own in owners]))):
                     found, counts = np.unique(sequences(texts), return_counts=True)
-                    if lang in totals:
-                        found, place = np.unique(np.concatenate([totals[lang][0], found]), return_inverse=True)
-                        counts = np.bincount(place, np.concatenate([totals[lang][1], counts])).astype(np.int64)
-                    totals[lang] = found, counts
-        for lang, (found, counts) in totals.items():
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(found), pa.string()),
-                                              "sequence": pa.array(found.view(np.int64)), "n": pa.array(counts)})
-
-    counts = (rows.mapInArrow(count, "lang string, sequence long, n long")
-              .groupBy("lang", "sequence").agg(F.sum("n").alias("n")))
-    learned = LanguageModels(_write_models(stored(counts, "language-counts")))
-
-    seen = detect_languages(rows.select(F.lit(0).alias("doc_id"), "text"), learned).where("letters > 0")
-    seen = stored(seen.select("lang", "entropy", "letters"), "language-entropies")
+                    if owner in totals:
+                        found, place = np.unique(np.concatenate([totals[owner][0], found]), return_inverse=True)
+                        counts = np.bincount(place, np.concatenate([totals[owner][1], counts])).astype(np.int64)
+                    totals[owner] = found, counts
+        for (lang, half), (found, counts) in totals.items():
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang] * len(found), pa.string()), "half": pa.array([half] * len(found), pa.int32()),
+                "sequence": pa.array(found.view(np.int64)), "n": pa.array(counts)})
+
+    halves = stored(rows.mapInArrow(count, "lang string, half int, sequence long, n long")
+                    .groupBy("lang", "half", "sequence").agg(F.sum("n").alias("n")), "language-counts")
+    learned = LanguageModels(_write_models(halves.groupBy("lang", "sequence").agg(F.sum("n").alias("n"))))
+
+    def judged(half: int) -> DataFrame:
+        """The texts of one half that are told apart by the models of the other, by their own language."""
+        models = LanguageModels(_write_models(halves.where(F.col("half") != half).select("lang", "sequence", "n")))
+        texts = rows.where(F.col("half") == half).select(F.xxhash64("lang").alias("doc_id"), "text")
+        return detect_languages(texts, models).where("letters > 0 and id = xxhash64(lang)").select("lang", "entropy", "letters")
+
+    seen = stored(judged(0).union(judged(1)), "language-entropies")
     usual = seen.groupBy("lang").agg(F.percentile_approx("entropy", 0.5, QUANTILE_ACCURACY).alias("usual"))
     off = (F.col("entropy") - F.col("usual")) * F.sqrt(F.least("letters", F.lit(STEADY_LETTERS)))
     limits = seen.join(F.broadcast(usual), "lang").groupBy("lang", "usual").agg(

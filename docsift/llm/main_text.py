@@ -9,6 +9,8 @@ page declares it as such, containers beside it that hold content belong to it to
 
 What its tag, role, class or id declares to be something else (menus, page
 headers, footers, sidebars, notices, adverts, forms, comments) is left out first.
+Inside an article a class has to say so as a whole: ``share-buttons`` does, while
+``share-price`` may be what the article is about.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|([\w-]+)")
+#: Quotes count only where a value begins; elsewhere they are characters like others.
+VALUE = r"=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+"
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|{VALUE})*+)>", re.S)
+ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*))|([\w-]+)")
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 
@@ -56,6 +59,11 @@ OTHER_NAMES = {
 #: Such parts that count only where no part names the article.
 WEAK_NAMES = {"header", "footer", "banner", "notice", "notification", "alert", "promo", "widget", "toolbar", "masthead",
               "copyright", "disclaimer", "search", "responses", "replies", "respond", "aside", "form"}
+#: Parts that say nothing of their own.
+CASING_NAMES = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "inner", "item", "items", "link",
+                "links", "list", "panel", "post", "posts", "section", "thread", "unit", "widget", "wrap", "wrapper"}
+#: Such names that an anchor inside an article may have for its subject.
+SUBJECTS = {"menu", "related", "share", "sharing", "social", "navigation", "login", "signup", "consent", "search", "form", "notice"}
 ARTICLE_NAMES = {"article", "content", "post", "entry", "main", "story", "body", "text", "title", "page"}
 #: As in ``has-sidebar``: the element has one, it is not one.
 NOT_ITSELF = {"has", "with", "no", "without"}
@@ -94,7 +102,9 @@ def _declares_other(tag: str, attributes: str, inside_article: bool) -> bool:
         if name in ("class", "id"):
             for word in value.split():
                 parts = {part.lower() for part in NAME_PART.findall(word)}
-                if parts & NOT_ITSELF:
+                if parts & NOT_ITSELF or name == "id" and inside_article and parts <= SUBJECTS:
+                    continue
+                if inside_article and not parts <= OTHER_NAMES | WEAK_NAMES | CASING_NAMES:
                     continue
                 if parts & OTHER_NAMES or parts & WEAK_NAMES and not parts & ARTICLE_NAMES:
                     return True
@@ -145,7 +155,8 @@ def text_blocks(html: str) -> list[Block]:
             place = end.end() if end else len(html)
             continue
         if tag in VOID:
-            buffer.append(" ")
+            if tag == "br":
+                buffer.append(" ")
             if tag == "hr":
                 flush()
             continue
@@ -200,8 +211,8 @@ def main_text(html: str | None) -> str:
         for element in block.parents if chosen else ():
             held[element] += len(block.text)
     total = sum(len(block.text) for block, chosen in zip(blocks, content) if chosen)
-    if not total:
-        return ""
+    if not total:  # nothing but links: only a declared article can be one
+        return "\n".join(block.text for block in blocks if any(x.tag in ("article", "main") for x in block.parents))
     around = [element for element, size in held.items() if size >= COVERAGE * total]
     around.sort(key=lambda element: element.number)
     named = [i for i, element in enumerate(around) if element.tag == "article"] or [
@@ -213,6 +224,8 @@ def main_text(html: str | None) -> str:
     if not any(x.tag == "h1" for block in inside for x in block.parents):
         before = blocks[:blocks.index(inside[0])]
         inside = [block for block in before if block.parents[-1].tag == "h1"][-1:] + inside
+    if named:
+        return "\n".join(block.text for block in inside)
     lists = {block.parents[-1].path for block in inside}
     mostly_links = {path for path in lists if sum(2 * b.linked - len(b.text) for b in inside if b.parents[-1].path == path) > 0}
     return "\n".join(block.text for block in inside if block.parents[-1].path not in mostly_links)

@@ -1,18 +1,18 @@
 """Near-duplicate documents: MinHash signatures, a multi-index Hamming join, exact confirmation.
 
 1. Documents with equal shingle sets form one class; only classes are compared.
-2. A class has a signature of 60 MinHash symbols. It is split into 12 chunks of 5,
-   and each chunk gives one key per symbol left out, which enumerates all chunks
-   with at most one wrong symbol. Two signatures that differ in at most 23 places
-   have a chunk with at most one of them, so they share a key.
+2. A class has a signature of 60 MinHash symbols of 16 bits. It is split into 15
+   chunks of 4, and each chunk gives one key per symbol left out, which enumerates
+   all chunks with at most one wrong symbol. Two signatures that differ in at most 29
+   places have a chunk with at most one of them, so they share a key.
 3. Classes that share a key and whose signatures are near are joined into loose
    clusters. Each class is compared with the first and last class of its key, then
    what still lies in different clusters is compared directly, so a key shared by
    a large group doesn't give all pairs of the group.
 4. Inside a cluster every pair is confirmed on the full shingle sets, in blocks.
 
-At a similarity of exactly 0.8 two classes fail to share a key with a chance of
-1e-7, and less above.
+At a similarity of exactly 0.8 the signatures of two classes differ in more than 28
+places with a chance of 1e-6, and less above. All others share a key.
 """
 
 from __future__ import annotations
@@ -29,14 +29,14 @@ from docsift.llm.shingles import mix, shingle_hashes, shingle_sets, text_slices,
 from docsift.llm.storage import stored
 
 SYMBOLS = 60
-CHUNK = 5
-#: Bits of each symbol in the signature that measures distance, one ``long`` per bit.
-BITS = 4
-#: Symbols in which the short signatures of a pair may differ: at a similarity of 0.8
-#: they differ in 11.25 on average with a deviation of 3.0, so this is 5.7 deviations off.
+CHUNK = 4
+#: Bits of each symbol. A signature is stored as one ``long`` for each of these bits.
+BITS = 16
+#: Symbols in which the signatures of a pair may differ: at a similarity of 0.8
+#: they differ in 12 on average with a deviation of 3.1, so this is 5.2 deviations off.
 MAX_DISTANCE = 28
-#: Classes of a cluster that one task compares with as many others.
-BLOCK = 1000
+#: Classes of a cluster that one task compares with as many others, and their shingles.
+BLOCK, BLOCK_SHINGLES = 1000, 2_000_000
 
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
 PLANES = [f"bits{i}" for i in range(BITS)]
@@ -45,18 +45,18 @@ FEATURES = ("id long, text_hash long, n_shingles long, node long, "
 
 
 def _signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """MinHash symbols of each row that has shingles, (rows, SYMBOLS)."""
+    """MinHash symbols, ``BITS`` each, of every row that has shingles, (rows, SYMBOLS)."""
     starts = bounds[:-1][np.diff(bounds) > 0]
     out = np.empty((len(starts), SYMBOLS), dtype=np.uint64)
     for i, factor in enumerate(FACTORS):
         out[:, i] = np.minimum.reduceat(hashes * factor, starts)
-    return mix(out)
+    return mix(out) >> np.uint64(64 - BITS)
 
 
 def _chunk_keys(symbols: np.ndarray) -> np.ndarray:
     """One key for each chunk and symbol of it left out, (rows, SYMBOLS)."""
     places = np.random.default_rng(8).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
-    placed = mix(symbols * places)
+    placed = mix((symbols + np.uint64(1)) * places)
     chunks = placed.reshape(len(symbols), -1, CHUNK)
     whole = chunks.sum(axis=2, dtype=np.uint64)
     return mix((whole[:, :, None] - chunks).reshape(len(symbols), -1) + places)
@@ -65,7 +65,7 @@ def _chunk_keys(symbols: np.ndarray) -> np.ndarray:
 def _planes(symbols: np.ndarray) -> np.ndarray:
     """Bit i of all symbols of a row as one 64-bit number, (BITS, rows)."""
     weights = np.uint64(1) << np.arange(SYMBOLS, dtype=np.uint64)
-    return np.array([((symbols >> np.uint64(i + 20) & np.uint64(1)) * weights).sum(axis=1, dtype=np.uint64)
+    return np.array([((symbols >> np.uint64(i) & np.uint64(1)) * weights).sum(axis=1, dtype=np.uint64)
                      for i in range(BITS)])
 
 
@@ -119,8 +119,11 @@ def loose_clusters(classes: DataFrame) -> DataFrame:
              .where("node <> end").distinct())
     near = (pairs.join(signed.alias("x"), "node")
             .join(signed.withColumnRenamed("node", "end").alias("y"), "end")
-            .where(_near("x", "y")).select(F.col("node").alias("a"), F.col("end").alias("b")))
-    clusters = connected_components(near)
+            .where(_near("x", "y")).groupBy("node").agg(F.sort_array(F.collect_set("end")).alias("ends")))
+    # A class is linked with one near end, and that end with the class's others, which many classes share.
+    sparse = near.select("node", "ends", F.explode("ends").alias("b")).select(
+        F.when(F.col("b") == F.col("ends")[0], F.col("node")).otherwise(F.col("ends")[0]).alias("a"), "b")
+    clusters = connected_components(sparse)
 
     # A key whose classes lie in several clusters may still hold a near pair that no end of a key met.
     placed = (shared.select("key", "node").join(clusters, "node", "left")
@@ -191,11 +194,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     features = stored(rows.mapInArrow(_features(words), FEATURES), "signatures")
     classes = stored(features.where("node is not null").groupBy("node").agg(
         F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("first"),
-        *(F.first(c).alias(c) for c in (*PLANES, "keys"))), "classes")
+        *(F.first(c).alias(c) for c in ("n_shingles", *PLANES, "keys"))), "classes")
     clusters = loose_clusters(classes)
 
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    sizes = clusters.join(classes.select("node", "n_shingles"), "node").groupBy("component").agg(
+        F.count("*").alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     members = (clusters.join(sizes, "component").join(classes.select("node", "first"), "node")
                .select("node", "component", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash"),
                        blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")))

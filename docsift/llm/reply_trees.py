@@ -78,7 +78,7 @@ def best_paths(nodes: DataFrame, branches: int = 1) -> DataFrame:
         # Every distance is one sum of falling powers of two, so each message is listed once.
         higher = path.join(jumps[i], KEY).select("tree", "leaf", "branch", F.col("up").alias("node"),
                                                  (F.col("depth") - (1 << i)).alias("depth"))
-        path = path.union(higher)
+        path = stored(path.union(higher), "reply-paths")  # otherwise the plan would double each time
     return path
 
 
