@@ -16,6 +16,7 @@ from docsift.operators import units as U
 from docsift.session import run_dir, spread
 from docsift.sinks import results as RS
 from docsift.sources import decoders as D
+from docsift.sources.folders import with_content
 from docsift.tables import read_table
 
 
@@ -64,13 +65,15 @@ def ocr_waiting(files: DataFrame, extracted: DataFrame, backend_factory=lambda:
     """OCR of the extraction rows waiting for it: page one of scans, whole images.
 
     Only the payloads of those files leave the scan (a semi-join on
-    file_id); files without a payload get no OCR row.
+    file_id), or are read from their paths; files without a payload get no OCR row.
     """
     waiting = extracted.where(F.col("status") == "needs_ocr").select("file_id", "route")
-    routes = (files.select("file_id", "content").where(F.col("content").isNotNull())
-              .join(waiting, "file_id"))
-    scans = D.ocr_first_pages(spread(routes.where(F.col("route") == "pdf")), backend_factory, render, dpi)
-    images = D.ocr_images(spread(routes.where(F.col("route") == "image")), backend_factory)
+    def payloads(route: str) -> DataFrame:
+        chosen = files.join(waiting.where(F.col("route") == route), "file_id", "left_semi")
+        return spread(with_content(chosen).where(F.col("content").isNotNull()))
+
+    scans = D.ocr_first_pages(payloads("pdf"), backend_factory, render, dpi)
+    images = D.ocr_images(payloads("image"), backend_factory)
     return scans.unionByName(images)
 
 

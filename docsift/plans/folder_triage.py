@@ -22,11 +22,11 @@ from docsift.operators import triage as TR
 from docsift.operators import units as U
 from docsift.plans import decode as DC
 from docsift.plans import model_jobs as MJ
-from docsift.plans.triage import route_accepted, write_outcomes
-from docsift.session import run_dir, spread
+from docsift.plans.triage import refuse_input_folder, route_accepted, write_outcomes
+from docsift.session import run_dir
 from docsift.sinks import results as RS
 from docsift.sources import decoders as D
-from docsift.sources.folders import list_folder, qualified, read_named_files, resolve_named
+from docsift.sources.folders import list_folder, list_tree, qualified, read_named_files, resolve_named, with_content
 
 
 def decode_units(files: DataFrame, pdf_decoder=None) -> DataFrame:
@@ -34,8 +34,8 @@ def decode_units(files: DataFrame, pdf_decoder=None) -> DataFrame:
     route = P.route(P.suffix("path"))
     pdfs = files.where(route == "pdf")
     words = files.where(route == "word")
-    pages = D.pdf_pages(pdfs, pdf_decoder).withColumn("unit_kind", F.lit("page"))
-    paragraphs = D.docx_paragraphs(spread(words)).withColumn("unit_kind", F.lit("paragraph"))
+    pages = D.pdf_pages(with_content(pdfs), pdf_decoder).withColumn("unit_kind", F.lit("page"))
+    paragraphs = D.docx_paragraphs(with_content(words)).withColumn("unit_kind", F.lit("paragraph"))
     return pages.unionByName(paragraphs)
 
 
@@ -44,8 +44,9 @@ def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataF
                ocr_backend=lambda: D.stub_ocr, out: str | None = None,
                suffixes: tuple[str, ...] = P.FOLDER_SUFFIXES, max_pages: int = U.DEFAULT_MAX_PAGES,
                max_words: int = U.DEFAULT_MAX_WORDS, dpi: int = D.DEFAULT_DPI) -> DataFrame:
-    """Sort a listing (file_id, path, modification_time, length, content) into ``base``.
+    """Sort a listing (file_id, path, modification_time, length) into ``base``.
 
+    Payloads are in a column ``content`` or, without it, are read from their paths.
     Files with one of ``suffixes`` are triaged; one outcome row per such
     file. Give either ``lexicon`` (offline classifier) or ``client_factory``
     (a chat model, one client per task). ``pdf_decoder`` maps PDF bytes to
@@ -56,9 +57,10 @@ def sort_files(spark: SparkSession, files: DataFrame, base: str, taxonomy: DataF
     """
     if (lexicon is None) == (client_factory is None):
         raise ValueError("give exactly one of lexicon and client_factory")
+    refuse_input_folder(spark, files, base)
     out = out or run_dir(spark, "file-triage")
     files = files.where(P.suffix("path").isin(*suffixes))
-    units = RS.store(spark, decode_units(files.select("file_id", "path", "content"), pdf_decoder),
+    units = RS.store(spark, decode_units(files, pdf_decoder),
                      f"{out}/units").select("file_id", "pos", "text", "unit_kind")
     taxonomy = FL.require_valid_taxonomy(taxonomy)
     if client_factory is not None:
@@ -88,7 +90,37 @@ def sort_folder(spark: SparkSession, folder: str, base: str, taxonomy: DataFrame
     """
     if f"{qualified(spark, base)}/".startswith(f"{qualified(spark, folder)}/"):
         raise ValueError(f"{base} lies inside the input folder; copies never go there")
-    return sort_files(spark, list_folder(spark, folder), base, taxonomy, **options)
+    listing = RS.store(spark, list_folder(spark, folder), run_dir(spark, "listing"))
+    return sort_files(spark, listing, base, taxonomy, **options)
+
+
+def sort_tree(spark: SparkSession, folder: str, base: str, taxonomy: DataFrame, lexicon: DataFrame,
+              out: str | None = None) -> DataFrame:
+    """Sort all PDF and Word files below ``folder`` into ``base`` with the offline lexicon, without OCR.
+
+    Hidden and empty files are sorted too. Returns ``path`` relative to the folder,
+    ``length, category, confidence, status`` for each. Scans (``needs_ocr``) and
+    unreadable PDFs are not copied and stand in the table ``rejects`` of the run
+    folder. A Word file that can't be read counts as blank.
+    """
+    root = qualified(spark, folder)
+    if f"{qualified(spark, base)}/".startswith(f"{root}/"):
+        raise ValueError(f"{base} lies inside the input folder; copies never go there")
+    out = out or run_dir(spark, "tree-triage")
+    listing = RS.store(spark, list_tree(spark, folder).where(P.suffix("path").isin(*P.FOLDER_SUFFIXES)), f"{out}/listing")
+    refuse_input_folder(spark, listing, base)
+    taxonomy = FL.require_valid_taxonomy(taxonomy)
+    units = RS.store(spark, decode_units(listing), f"{out}/units").where("pos is not null or unit_kind = 'page'")
+    extracted = RS.store(spark, X.extraction(listing, units), f"{out}/extracted")
+    scans = extracted.where("status = 'needs_ocr'").select("file_id", *(
+        F.lit(None).cast(kind).alias(name) for name, kind in
+        (("category_id", "long"), ("category", "string"), ("confidence", "double"), ("explanation", "string"))), "status")
+    readable = TR.lexicon_outcomes(extracted.where("status <> 'needs_ocr'"), lexicon, taxonomy)
+    outcomes = RS.store(spark, readable.unionByName(scans), f"{out}/outcomes")
+    write_outcomes(spark, outcomes, listing, out)
+    route_accepted(spark, TR.accepted_outcomes(outcomes).select("file_id", "category"), listing, taxonomy, base)
+    return outcomes.join(listing, "file_id").select(
+        F.substring("path", len(root) + 2, 1 << 30).alias("path"), "length", "category", "confidence", "status")
 
 
 def sort_paths(spark: SparkSession, requests: DataFrame, base: str, taxonomy: DataFrame,

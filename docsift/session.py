@@ -70,11 +70,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table stored as one row group is read by one task; text-heavy stages
     after it would then run on one core. Inputs that already have enough
-    partitions are returned unchanged, so large scans pay no extra shuffle.
+    partitions are returned unchanged, so large scans pay no extra shuffle. So
+    is what comes out of a join or an aggregate, whose partitions Spark sizes
+    by their bytes.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     # Counting the partitions of a join or an aggregate would run its shuffles.
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    if not SHUFFLES.search(plan) and df.rdd.getNumPartitions() >= target:
+    if SHUFFLES.search(plan) or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

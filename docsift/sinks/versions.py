@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docsift.sinks.results import write_partitioned
+
 MARKER = "_SUCCESS"
 
 
@@ -38,15 +40,22 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def latest(spark: SparkSession, path: str) -> str | None:
-    """The folder of the last committed version, or None for a new table."""
-    found = versions(spark, path)
+def latest(spark: SparkSession, path: str, below: int | None = None) -> str | None:
+    """The folder of the last committed version, or of the last before ``below``; None if there is none."""
+    found = [v for v in versions(spark, path) if below is None or v < below]
     return f"{path.rstrip('/')}/v={found[-1]}" if found else None
 
 
-def write_next(spark: SparkSession, rows: DataFrame, path: str) -> str:
-    """Write ``rows`` as the next version and return its folder."""
+def write_next(spark: SparkSession, rows: DataFrame, path: str, partition_col: str | None = None,
+               version: int | None = None) -> str:
+    """Write ``rows`` as the next version, or the given one, and return its folder.
+
+    With ``partition_col`` there is one folder for each of its values.
+    """
     found = versions(spark, path)
-    target = f"{path.rstrip('/')}/v={(found[-1] + 1) if found else 1}"
-    rows.write.mode("overwrite").parquet(target)
+    target = f"{path.rstrip('/')}/v={version if version is not None else (found[-1] + 1 if found else 1)}"
+    if partition_col:
+        write_partitioned(rows, target, partition_col)
+    else:
+        rows.write.mode("overwrite").parquet(target)
     return target

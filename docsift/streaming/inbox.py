@@ -121,11 +121,12 @@ def _latest_per_key(stored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def compact_updates(spark: SparkSession, out: str, keys: list[str],
-                    upto: int | None = None) -> str | None:
+                    upto: int | None = None, keep: str = "true") -> str | None:
     """Fold the update log up to batch ``upto`` (default: the last) into a snapshot.
 
     The snapshot is a new committed version named after that batch; batch
     folders stay in place, and readers use the snapshot instead of them.
+    Keys whose current row doesn't meet ``keep`` leave the table.
     Rerunning it for the same batch rewrites the same snapshot.
     """
     ids = [b for b in _batch_ids(spark, out) if upto is None or b <= upto]
@@ -133,7 +134,7 @@ def compact_updates(spark: SparkSession, out: str, keys: list[str],
     if not ids or stored is None:
         return None
     target = f"{_snapshots(out)}/v={ids[-1]}"
-    _latest_per_key(stored, keys).write.mode("overwrite").parquet(target)
+    _latest_per_key(stored, keys).where(keep).write.mode("overwrite").parquet(target)
     return target
 
 

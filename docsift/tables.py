@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "doc_files", "doc_units", "model_replies", "verdict_log", "file_events",
-    "path_requests", "taxonomy", "lexicon", "documents", "embeddings", "labels",
+    "path_requests", "taxonomy", "lexicon", "ocr_results", "documents", "embeddings", "labels",
 )
 
 

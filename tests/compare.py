@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("doc_files", "doc_units", "model_replies", "verdict_log", "file_events",
-          "path_requests", "taxonomy", "lexicon", "documents", "embeddings")
+          "path_requests", "taxonomy", "lexicon", "ocr_results", "documents", "embeddings")
 
 
 def data_dir(scale: str) -> str:
