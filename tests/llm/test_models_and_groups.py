@@ -2,11 +2,13 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from docsift.llm import benchmark_leaks
 from docsift.llm.benchmark_leaks import find_leaks
 from docsift.llm.digests import document_languages, document_quality
 from docsift.llm.languages import detect_languages, learn_languages
@@ -112,6 +114,70 @@ def test_leaks(spark, text, leaks):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_equal_scoring_every_item(spark, monkeypatch):
+    # Made-up items and documents of few words, so many items come near the least score; many passes and one.
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(rng.randrange(3, 40))) for _ in range(150)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = []
+    for i in range(60):
+        words = rng.choice(texts).split()
+        docs.append((i, " ".join(word if rng.random() < 0.8 else f"w{rng.randrange(300)}" for word in words)))
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    owned = [text.split() for text in texts]
+    spread = Counter(word for words in owned for word in set(words))
+    mean = sum(map(len, owned)) / len(owned)
+
+    def score(words, terms):
+        return sum(np.log(1 + (len(owned) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / mean))
+                   for t, n in Counter(words).items() if t in terms)
+
+    wanted = set()
+    for i, text in docs:
+        for j, words in enumerate(owned):
+            own = shingles(texts[j], 3)
+            if score(words, set(text.split())) >= 0.5 * score(words, set(words)) and 2 * len(own & shingles(text, 3)) >= len(own):
+                wanted.add((i, j))
+    assert len(wanted) > 20
+    for items_per_pass in (50_000, 40):
+        monkeypatch.setattr(benchmark_leaks, "ITEMS_PER_PASS", items_per_pass)
+        assert {(r.id, r.item_id) for r in find_leaks(rows, items).collect()} == wanted
+
+
+def test_probabilities_equal_plain_kneser_ney(spark):
+    text = "abracadabra alakazam abba"
+    models = learn_languages(spark.createDataFrame([(1, text, "x")], "doc_id long, text string, lang string"))
+    padded = "    " + text
+    counts = {5: Counter(padded[i:i + 5] for i in range(len(padded) - 4))}
+    for order in range(4, 0, -1):
+        counts[order] = Counter(longer[1:] for longer in counts[order + 1])
+
+    def probability(sequence):
+        order = len(sequence)
+        if not order:
+            return 0.5 ** 12
+        ones, twos = (sum(n == k for n in counts[order].values()) for k in (1, 2))
+        discount = ones / (ones + 2 * twos) if ones and twos else 0.5
+        same = [n for other, n in counts[order].items() if other[:-1] == sequence[:-1]]
+        lower = probability(sequence[1:])
+        if not same:
+            return lower
+        return max(counts[order][sequence] - discount, 0) / sum(same) + discount * len(same) / sum(same) * lower
+
+    judged = "cabra zaz"
+    wanted = -np.mean([np.log2(probability(("    " + judged)[i:i + 5])) for i in range(len(judged))])
+    found = detect_languages(spark.createDataFrame([(1, judged)], "doc_id long, text string"), models).first()
+    assert found.entropy == pytest.approx(wanted, rel=1e-4)
+
+
+def test_held_out_texts_are_rarely_rejected(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = read_table(spark, folder, "documents").withColumn("learned", F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    found = detect_languages(docs, learn_languages(docs.where("learned"))).join(docs.select(F.col("doc_id").alias("id"), "learned"), "id")
+    for row in found.where("lang <> 'und'").groupBy("lang").agg(F.avg(F.when(~F.col("learned"), F.col("rejected").cast("int"))).alias("rejected")).collect():
+        assert row.rejected <= 0.05, row
+
+
 def test_separate_answers_must_leak_too(spark):
     question, answer = ITEM.split(" answer ")
     items = spark.createDataFrame([(7, question, answer), (8, "some other item about a red fox", "and its den")],

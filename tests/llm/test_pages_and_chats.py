@@ -1,5 +1,7 @@
 """Main text of pages and formatted reply trees, on small made-up rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,22 @@ def test_content_beside_the_largest_container_is_kept():
     assert main_text(page) == "\n".join([lead, *body, "End", end])
 
 
+@pytest.mark.parametrize("part, lines", [
+    ("<ul><li><a href=a>First source</a></li><li><a href=b>Second source</a></li></ul>", ["First source", "Second source"]),
+    ("<p title=Bob's>Tall tale</p><p>Bob's end</p>", ["Tall tale", "Bob's end"]), ('<p>See <img alt=5"> here</p>', ["See here"]),
+    ("<section class=related-work><p>Earlier studies.</p></section>", ["Earlier studies."]),
+    ("<section class=share-price><p>It rose.</p></section>", ["It rose."]), ("<section id=menu><p>Soup.</p></section>", ["Soup."]),
+    ("<p>super<wbr>cali</p>", ["supercali"]),
+    ("<div class=share-buttons>Tweet</div><section id=comments><p>Nice!</p></section><div class=related-posts><a href=1>More</a></div>", [])])
+def test_parts_of_an_article(part, lines):
+    page = f"<nav><a href=/>Home</a></nav><article>{BODY}{part}</article><footer>us</footer>"
+    assert main_text(page).split("\n") == TEXT.split("\n") + lines
+
+
+def test_an_article_that_is_one_link():
+    assert main_text("<nav>menu</nav><article><p><a href=x>Only a link</a></p></article>") == "Only a link"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<article><p>a\n\t b<p>c", "x"), (3, "<article><p>a\n\t b<p>c", "x"), (None, "<nav>n</nav>", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
@@ -65,6 +83,35 @@ def test_best_branches_and_loss(spark):
                    ("t", 2): ([("user", "q <|end|>\n"), ("assistant", ""), ("user", "more")], ""), ("u", 1): ([("", "alone")], "")}
 
 
+def test_plans_stay_small_for_long_chats(spark):
+    turns = spark.range(1000).selectExpr("1 as conv_id", "id as turn", "'user' as role", "'x' as text")
+    paths = best_paths(turns_as_trees(turns))
+    assert paths.count() == 1000
+    assert paths._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 1
+
+
+def test_paths_equal_a_walk_up_the_tree(spark):
+    # Made-up trees: each message answers a random earlier one.
+    rng, rows = random.Random(2), []
+    for tree in range(6):
+        rows += [(tree, node, rng.randrange(node) if node else None, "user", str(node), rng.random()) for node in range(40)]
+    held = {(r[0], r[1]): r for r in rows}
+    wanted = {}
+    for tree in range(6):
+        walks = []
+        for leaf in set(range(40)) - {r[2] for r in rows if r[0] == tree}:
+            walk = [leaf]
+            while (up := held[tree, walk[-1]][2]) is not None:
+                walk.append(up)
+            walks.append((-sum(held[tree, node][5] for node in walk) / len(walk), walk[::-1]))
+        wanted.update({(tree, i): walk for i, (_, walk) in enumerate(sorted(walks)[:3], 1)})
+    nodes = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double")
+    found = {}
+    for row in sorted(best_paths(nodes, 3).collect(), key=lambda r: r.depth):
+        found.setdefault((row.tree, row.branch), []).append(row.node)
+    assert found == wanted
+
+
 def test_long_chain_and_no_rows(spark):
     turns = spark.range(300).selectExpr("1 as conv_id", "id as turn", "'user' as role", "cast(id as string) as text")
     row = format_reply_trees(turns_as_trees(turns)).select(read_turns(F.col("formatted")).text.alias("t")).first()
