@@ -57,9 +57,9 @@ def _chunk_keys(symbols: np.ndarray) -> np.ndarray:
     """One key for each chunk and symbol of it left out, (rows, SYMBOLS)."""
     places = np.random.default_rng(8).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
     placed = mix((symbols + np.uint64(1)) * places)
-    chunks = placed.reshape(len(symbols), -1, CHUNK)
+    chunks = placed.reshape(len(symbols), SYMBOLS // CHUNK, CHUNK)
     whole = chunks.sum(axis=2, dtype=np.uint64)
-    return mix((whole[:, :, None] - chunks).reshape(len(symbols), -1) + places)
+    return mix((whole[:, :, None] - chunks).reshape(len(symbols), SYMBOLS) + places)
 
 
 def _planes(symbols: np.ndarray) -> np.ndarray:

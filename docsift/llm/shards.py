@@ -71,19 +71,19 @@ def balanced_shards(rows: DataFrame, size_col: str, group_col: str, order_col: s
     are replaced. ``rows`` is read three times, so store it if it is costly.
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    placed = rows.select(*kept, F.shiftrightunsigned(F.xxhash64(group_col), 64 - SPAN_BITS).alias("_span"))
-    sizes = (placed.groupBy("_span").agg(F.sum(F.coalesce(F.col(size_col).cast("long"), F.lit(0))).alias("size"))
-             .toArrow().to_pandas().sort_values("_span"))  # at most SPANS rows
+    placed = rows.select(F.struct(*kept).alias("row"), F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size"),
+                         F.col(order_col).alias("order"), F.shiftrightunsigned(F.xxhash64(group_col), 64 - SPAN_BITS).alias("span"))
+    sizes = placed.groupBy("span").agg(F.sum("size").alias("size")).toArrow().to_pandas().sort_values("span")  # at most SPANS rows
     atoms = sizes["size"].to_numpy(np.int64)
     cuts = even_cuts(atoms, smallest_capacity(atoms, shards), shards)
-    starts = np.append(sizes["_span"].to_numpy(), SPANS)[cuts]
-    shard = sum(((F.col("_span") >= int(start)).cast("int") for start in starts), F.lit(0))
+    starts = np.append(sizes["span"].to_numpy(), SPANS)[cuts]
+    shard = sum(((F.col("span") >= int(start)).cast("int") for start in starts), F.lit(0))
 
     buckets = placed.count() // ROWS_PER_BUCKET + 1
-    placed = placed.withColumn("shard", shard).withColumn("_bucket", F.pmod(F.xxhash64(order_col), F.lit(buckets)))
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (placed.groupBy("shard", "_bucket").agg(F.count("*").alias("_rows"))
-              .select("shard", "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
-    within = Window.partitionBy("shard", "_bucket").orderBy(order_col, "_span", size_col)
-    return (placed.withColumn("_row", F.row_number().over(within)).join(counts, ["shard", "_bucket"])
-            .select(*kept, "shard", (F.col("_before") + F.col("_row") - 1).cast("long").alias("slot")))
+    placed = placed.withColumn("shard", shard).withColumn("bucket", F.pmod(F.xxhash64("order"), F.lit(buckets)))
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (placed.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
+              .select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before")))
+    within = Window.partitionBy("shard", "bucket").orderBy("order", "span", "size")
+    return (placed.withColumn("place", F.row_number().over(within)).join(counts, ["shard", "bucket"])
+            .select("row.*", "shard", (F.col("before") + F.col("place") - 1).cast("long").alias("slot")))

@@ -177,7 +177,8 @@ def table_manifest(rows: DataFrame, digest_col: str, group_col: str, order_col:
     group = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit(""))
     leaves = rows.select(group.alias("tree"), F.struct(*rows.columns).alias("row"), F.col(digest_col).alias("digest"),
                          F.col(order_col).alias("order"))
-    proven = stored(prove(ranked(leaves, ["order", "digest"])), "proofs")
+    # Sorting by ranges reads its input twice, and digests may be costly.
+    proven = stored(prove(ranked(stored(leaves, "leaves"), ["order", "digest"])), "proofs")
     trees = proven.groupBy("tree").agg(F.first("root").alias("digest"))
     trees = trees.select(F.lit("").alias("tree"), F.col("tree").alias("row"), "digest")
     above = prove(ranked(trees, ["row"])).select(F.col("row").alias("tree"), F.col("root").alias("whole"), F.col("proof").alias("more"))
