@@ -45,8 +45,10 @@ def normalize_lexicon(lexicon: DataFrame, taxonomy: DataFrame) -> tuple[DataFram
                   .when(~F.coalesce(F.col("_known"), F.lit(False)), "unknown_category")))
     dropped = marked.where(F.col("reason").isNotNull()).select(
         "category_id", "term", "weight", "reason")
-    clean = (marked.where(F.col("reason").isNull())
-             .groupBy("category_id", F.col("term_clean").alias("term"))
+    # A semi-join lets Spark see how small the result is, so that it is broadcast where it can be.
+    term = F.lower(T.strip_ws("term"))
+    clean = (lexicon.where(F.col("weight").isNotNull() & (term != "")).join(taxonomy, "category_id", "left_semi")
+             .groupBy("category_id", term.alias("term"))
              .agg(F.max("weight").cast("int").alias("weight")))
     return clean, dropped
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LETTERS = r"\p{L}+"
@@ -35,3 +35,30 @@ def keywords(counts: DataFrame, k: int) -> DataFrame:
     return (counts.join(spread, "term").select("file_id", "term", "occurrences", score.alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("file_id", "rank", "term", "occurrences", "score"))
+
+
+def telling_terms(held: DataFrame, group: str, k: int) -> DataFrame:
+    """The ``k`` terms that best set each group's documents apart from all others.
+
+    ``held`` has one row ``(group, file_id, term)`` for each different term of a
+    document. ``score`` is the log-likelihood ratio of term and group, and only terms
+    more common inside the group than outside count. ``documents`` hold the term.
+    Everything but the input is a table of counts.
+    """
+    totals = held.groupBy(group).agg(F.count_distinct("file_id").alias("n"))
+    every = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = held.groupBy(group, "term").agg(F.count("*").alias("a"))
+    spread = counts.groupBy("term").agg(F.sum("a").alias("everywhere"))
+    rows = counts.join(spread, "term").join(totals, group).select(
+        group, "term", "a", "n", (F.col("everywhere") - F.col("a")).alias("b"), (F.lit(every) - F.col("n")).alias("m"))
+
+    def part(seen: str, of: str, of_term: str) -> Column:
+        expected = F.expr(f"({of}) * cast({of_term} as double) / (n + m)")
+        return F.when(F.expr(seen) > 0, F.expr(seen) * F.log(F.expr(seen) / expected)).otherwise(0.0)
+
+    score = 2 * (part("a", "n", "(a + b)") + part("n - a", "n", "(n + m - a - b)")
+                 + part("b", "m", "(a + b)") + part("m - b", "m", "(n + m - a - b)"))
+    best = Window.partitionBy(group).orderBy(F.desc("score"), "term")
+    return (rows.where("a * m > b * n").select(group, "term", F.col("a").alias("documents"), F.round(score, 6).alias("score"))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(group, "rank", "term", "documents", "score"))

@@ -13,6 +13,7 @@ from docsift.operators import triage as TR
 from docsift.operators import units as U
 from docsift.operators import verdicts as V
 from docsift.plans.triage import TRIAGE_OFFLINE_LEXICON_SQL
+from docsift.plans.unit_reports import EXTRACT_TEXT_SQL
 from docsift.session import run_dir
 from docsift.sinks import results as RS
 from docsift.tables import read_table
@@ -112,3 +113,86 @@ pairs AS (
   WHERE l.status = 'ok' AND o.status = 'ok' GROUP BY 1, 2)
 SELECT *, files / sum(files) OVER (PARTITION BY model_category_id) AS share FROM pairs
 """
+
+
+def _filed_texts(spark: SparkSession, root: str) -> DataFrame:
+    """``file_id, category_id, text`` of readable files that the model's latest verdict put into a known category."""
+    files = read_table(spark, root, "doc_files").select("file_id", "path")
+    units = read_table(spark, root, "doc_units").select("file_id", "pos", "text", "unit_kind")
+    latest = V.latest_verdicts(read_table(spark, root, "verdict_log"), ("run_id", "category_id", "status")).where("status = 'ok'")
+    filed = latest.join(read_table(spark, root, "taxonomy"), "category_id", "left_semi")
+    read = X.extraction(files, units).where("status = 'ok'")
+    return read.join(filed.select("file_id", "category_id"), "file_id").select(
+        "file_id", "category_id", T.limit_chars("head_text", C.DEFAULT_MAX_CHARS).alias("text"))
+
+
+def suggest_lexicon_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Per category, the terms that best set apart the documents filed there, and whether the lexicon knows them."""
+    texts = _filed_texts(spark, root)
+    held = texts.select("category_id", "file_id", F.explode(F.array_distinct(T.tokens("text"))).alias("term"))
+    terms = K.telling_terms(RS.store(spark, held, run_dir(spark, "filed-terms")), "category_id", k)
+    clean, _ = C.normalize_lexicon(read_table(spark, root, "lexicon"), read_table(spark, root, "taxonomy"))
+    known = clean.select("category_id", "term", F.lit(True).alias("known"))
+    return terms.join(known, ["category_id", "term"], "left").select(
+        "category_id", "rank", "term", "documents", "score", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+SUGGEST_LEXICON_TERMS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM verdict_log
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY run_id DESC) = 1),
+held AS (
+  SELECT DISTINCT l.category_id, file_id, unnest(regexp_extract_all(lower(substr(e.text, 1, 4000)), '\\p{{L}}+|@')) AS term
+  FROM ({EXTRACT_TEXT_SQL}) e JOIN latest l USING (file_id) JOIN taxonomy t ON t.category_id = l.category_id
+  WHERE e.status = 'ok' AND l.status = 'ok'),
+totals AS (SELECT category_id, count(DISTINCT file_id) AS n FROM held GROUP BY 1),
+counts AS (
+  SELECT category_id, term, count(*) AS a, sum(count(*)) OVER (PARTITION BY term) - count(*) AS b FROM held GROUP BY 1, 2),
+every AS (SELECT sum(n) AS t FROM totals),
+cells AS (SELECT c.*, n, t - n AS m, t FROM counts c JOIN totals USING (category_id), every),
+scored AS (
+  SELECT category_id, term, a, round(2 * (
+           a * ln(a * t / (n * (a + b)::DOUBLE))
+           + CASE WHEN n > a THEN (n - a) * ln((n - a) * t / (n * (t - a - b)::DOUBLE)) ELSE 0 END
+           + CASE WHEN b > 0 THEN b * ln(b * t / (m * (a + b)::DOUBLE)) ELSE 0 END
+           + CASE WHEN m > b THEN (m - b) * ln((m - b) * t / (m * (t - a - b)::DOUBLE)) ELSE 0 END), 6) AS score
+  FROM cells WHERE a * m > b * n),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY score DESC, term) AS rank FROM scored),
+known AS (
+  SELECT DISTINCT category_id, lower(regexp_replace(term, '^{T.WS}+|{T.WS}+$', '', 'g')) AS term
+  FROM lexicon WHERE weight IS NOT NULL)
+SELECT r.category_id, CAST(r.rank AS INTEGER) AS rank, r.term, r.a AS documents, r.score, k.term IS NOT NULL AS known
+FROM ranked r LEFT JOIN known k ON k.category_id = r.category_id AND k.term = r.term WHERE r.rank <= 20
+"""
+
+
+def propose_categories(spark: SparkSession, root: str, proposals: int = 6, names: int = 3) -> DataFrame:
+    """Split the catch-all category: groups of its documents by subject, each with a telling name.
+
+    Documents are clustered by their weighted terms. A group is named after the terms
+    that set it apart from the rest of the category. Groups of one document are no
+    proposal. Returns ``proposal, name, documents, terms, example``; the example is
+    the group's smallest file_id.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import BisectingKMeans
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
+
+    texts = _filed_texts(spark, root).where(F.col("category_id") == C.FALLBACK_CATEGORY)
+    texts = RS.store(spark, texts.select("file_id", F.array_distinct(T.tokens("text")).alias("tokens")).where("size(tokens) > 0"),
+                     run_dir(spark, "catch-all-terms"))
+    if texts.isEmpty():
+        return spark.createDataFrame([], "proposal int, name string, documents long, terms array<string>, example long")
+    vectors = Pipeline(stages=[HashingTF(inputCol="tokens", outputCol="counts", numFeatures=1 << 12),
+                               IDF(inputCol="counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="features")])
+    rows = vectors.fit(texts).transform(texts)
+    grouped = BisectingKMeans(k=proposals, seed=1, maxIter=10).fit(rows).transform(rows)
+    grouped = RS.store(spark, grouped.select(F.col("prediction").alias("proposal"), "file_id", "tokens"), run_dir(spark, "proposals"))
+    held = grouped.select("proposal", "file_id", F.explode("tokens").alias("term")).where(F.length("term") > 2)
+    terms = K.telling_terms(held, "proposal", 10).groupBy("proposal").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("ranked"))
+    sizes = grouped.groupBy("proposal").agg(F.count("*").alias("documents"), F.min("file_id").alias("example")).where("documents > 1")
+    return sizes.join(terms, "proposal").select(
+        "proposal", F.array_join(F.slice("ranked.term", 1, names), "_").alias("name"), "documents",
+        F.col("ranked.term").alias("terms"), "example")

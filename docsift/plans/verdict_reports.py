@@ -8,7 +8,7 @@ the same results for DuckDB over the same tables, for the test suite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.functions import paths as P
@@ -326,3 +326,25 @@ SELECT l.file_id, f.path, l.logged_at, c.changed_at
 FROM latest l JOIN doc_files f USING (file_id) JOIN changes c ON c.path = f.path
 WHERE c.changed_at > l.logged_at
 """
+
+
+def calibrate_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """For each confidence that the model reports, the fitted chance that the file's next verdict agrees.
+
+    The fit is an isotonic regression over one weighted point per confidence.
+    """
+    from pyspark.ml.regression import IsotonicRegression
+
+    log = read_table(spark, root, "verdict_log").where("status = 'ok' and category_id is not null")
+    later = Window.partitionBy("file_id").orderBy("run_id")
+    judged = (log.select("file_id", "run_id", "category_id", "confidence").distinct()
+              .withColumn("next", F.lead("category_id").over(later))
+              .where("next is not null and confidence is not null and not isnan(confidence)"))
+    points = judged.groupBy("confidence").agg(
+        F.count("*").alias("verdicts"), F.count_if(F.col("next") == F.col("category_id")).alias("confirmed"))
+    points = RS.store(spark, points.withColumn("share", F.col("confirmed") / F.col("verdicts"))
+                      .withColumn("weight", F.col("verdicts").cast("double")), run_dir(spark, "confidences"))
+    if points.isEmpty():
+        return points.select("confidence", "verdicts", "confirmed", F.col("share").alias("calibrated"))
+    fitted = IsotonicRegression(featuresCol="confidence", labelCol="share", weightCol="weight", predictionCol="calibrated").fit(points)
+    return fitted.transform(points).select("confidence", "verdicts", "confirmed", "calibrated")

@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
+from docsift.operators import classify
 from docsift.plans import feed_reports, file_reports, text_jobs, unit_reports, verdict_reports
+from docsift.tables import read_table
 
 
 def _plan(df) -> str:
@@ -47,6 +49,14 @@ def test_lexicon_is_probed_by_broadcast_without_python(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_a_large_lexicon_is_broadcast_too(spark, odd, scratch):
+    path = f"{scratch}/lexicon"
+    spark.range(300_000).selectExpr("id % 4 + 1 as category_id", "concat('term', id) as term", "1 as weight").write.parquet(path)
+    texts, taxonomy = read_table(spark, odd, "documents").select("doc_id", "text"), read_table(spark, odd, "taxonomy")
+    plan = _plan(classify.classify_texts(texts, spark.read.parquet(path), taxonomy))
+    assert "SortMergeJoin" not in plan
+
+
 def test_review_queue_limits_each_category_before_the_shuffle(spark, sf001):
     plan = _plan(verdict_reports.low_confidence_review(spark, sf001))
     assert "WindowGroupLimit" in plan

@@ -10,6 +10,7 @@ from docsift.operators.events import snapshot_asof
 from docsift.operators.replies import parse_verdicts
 from docsift.operators.triage import reply_outcomes
 from docsift.operators.verdicts import confidence_bucket
+from docsift.plans import corpus_reports, verdict_reports
 from docsift.plans.feed_reports import folder_snapshot_asof
 from docsift.plans.folder_triage import sort_folder
 from docsift.session import run_dir, spread
@@ -89,3 +90,23 @@ def test_spreading_a_join_starts_no_job(spark):
         assert not tracker.getJobIdsForGroup("spread")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_calibrated_confidence_is_the_best_rising_function(spark, sf001):
+    rows = sorted(map(tuple, verdict_reports.calibrate_confidence(spark, sf001).collect()))
+    # Merge neighbours until the shares rise.
+    blocks = []
+    for _, verdicts, confirmed, _ in rows:
+        blocks.append([verdicts, confirmed, 1])
+        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][0] >= blocks[-1][1] * blocks[-2][0]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    wanted = [confirmed / verdicts for verdicts, confirmed, size in blocks for _ in range(size)]
+    assert len(rows) > 5
+    assert all(abs(row[3] - value) < 1e-9 for row, value in zip(rows, wanted))
+
+
+def test_proposed_categories_cover_the_catch_all(spark, sf001):
+    rows = corpus_reports.propose_categories(spark, sf001).collect()
+    assert rows and all(r.documents > 1 and r.name == "_".join(r.terms[:3]) for r in rows)
+    assert len({r.name for r in rows}) == len(rows)
