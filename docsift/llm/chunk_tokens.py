@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsift.llm.workers import only, release
+
 TABLE_WORDS = 500_000
 MARKER = "▁"
 #: Marked words: white-space markers, then everything up to the next marker.
@@ -62,7 +64,6 @@ class WordTable(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.int32)
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(model: bytes):
     """``(encode, decode)`` of a SentencePiece model for single texts."""
     import sentencepiece
@@ -87,7 +88,6 @@ def piece_encoder(model: bytes):
     return lambda text: np.array(processor.encode(text), dtype=np.int32), processor.decode
 
 
-@lru_cache(maxsize=1)
 def word_encoder(tokenizer: bytes):
     """``encode`` of a tokenizers file that drops white space between words."""
     from tokenizers import Tokenizer
@@ -145,14 +145,14 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     model = Path(model_path).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, to_text = piece_encoder(model)
+        to_ids, to_text = only(piece_encoder, model)
         for batch in batches:
             texts = [to_ids(text or "") for text in batch.column("text").to_pylist()]
             columns = {"id": batch.column("id"), "tokens": id_lists(texts)}
             if decode:
                 columns["decoded"] = pa.array([to_text(ids.tolist()) if len(ids) else "" for ids in texts], pa.string())
             yield pa.RecordBatch.from_pydict(columns)
-        piece_encoder.cache_clear()  # workers outlive their tasks, and other stages need the memory
+        release()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "id long, tokens array<int>" + ", decoded string" * decode)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.llm.storage import stored
+from docsift.llm.workers import only
 from docsift.session import run_dir
 
 ORDER = 5
@@ -228,10 +229,6 @@ class Surprise:
         return bits
 
 
-#: A worker judges many batches and tasks by the same models.
-surprise = lru_cache(maxsize=1)(Surprise)
-
-
 class LanguageModels:
     """The character models of all languages, by their files, and the limits of rejection."""
 
@@ -248,7 +245,7 @@ class LanguageModels:
         lettered = np.array([bool(codes.any()) for codes in texts]) & bool(self.names)
         if lettered.any():
             wanted = sequences([codes for codes, has in zip(texts, lettered) if has])
-            bits = surprise(self.runs).of(wanted.view(np.int64))
+            bits = only(Surprise, self.runs).of(wanted.view(np.int64))
             starts = np.concatenate([[0], np.cumsum(sizes[lettered])[:-1]])
             entropy[lettered] = np.add.reduceat(bits, starts, axis=0, dtype=np.float64) / sizes[lettered, None]
         if not self.names:

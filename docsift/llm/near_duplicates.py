@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from docsift.llm.components import connected_components
 from docsift.llm.shingles import mix, shingle_hashes, shingle_sets, text_slices, word_hashes
 from docsift.llm.storage import stored
+from docsift.llm.workers import release
 
 SYMBOLS = 60
 CHUNK = 4
@@ -71,6 +72,7 @@ def _planes(symbols: np.ndarray) -> np.ndarray:
 
 def _features(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
                 hashes, bounds = shingle_hashes(*word_hashes(data, offsets), words)

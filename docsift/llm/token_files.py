@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.llm.chunk_tokens import id_lists, word_encoder
+from docsift.llm.workers import only
 
 WRITE_OPTIONS = {
     "compression": "zstd",
@@ -47,7 +48,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     tokenizer = Path(tokenizer_path).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, offset = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, part, offset = only(word_encoder, tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             lists = [np.append(encode(text or ""), np.int32(end_id)) for text in batch.column("text").to_pylist()]
             sizes = np.array([len(ids) for ids in lists], dtype=np.int64)
