@@ -13,6 +13,8 @@ if they have some already, so they can be told from marks and restored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,25 +62,28 @@ def best_paths(nodes: DataFrame, branches: int = 1) -> DataFrame:
         *KEY, F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).alias("steps"), "score")
     links = stored(links, "reply-links")
     inner = links.select("tree", F.col("up").alias("node")).where("node is not null").distinct()
-    jumps, open_before = [], None
-    while (still_open := links.where("up is not null").count()) and still_open != open_before:
-        jumps.append(links.where("up is not null").select(*KEY, "up", "steps"))
-        above = links.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
-                             F.col("steps").alias("more"), F.col("score").alias("gain"))
-        links = stored(links.join(above, ["tree", "up"], "left").select(
-            *KEY, F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")), "reply-links")
-        open_before = still_open
+    # Messages that have reached the first of their tree are done and take no part in later rounds.
+    done, waiting = [links.where("up is null")], links.where("up is not null")
+    jumps, left_before = [], None
+    while (left := waiting.count()) and left != left_before:
+        jumps.append(waiting.select(*KEY, "up", "steps"))
+        above = reduce(DataFrame.union, done, waiting).select(
+            "tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("score").alias("gain"))
+        moved = stored(waiting.join(above, ["tree", "up"]).select(
+            *KEY, F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"),
+            (F.col("score") + F.col("gain")).alias("score")), "reply-links")
+        done.append(moved.where("up is null"))
+        waiting, left_before = moved.where("up is not null"), left
 
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("steps")), F.desc("steps"), "node")
-    leaves = links.where("up is null").join(inner, KEY, "left_anti").withColumn("branch", F.row_number().over(rank))
-    path = leaves.where(F.col("branch") <= branches).select(
-        "tree", F.col("node").alias("leaf"), "branch", "node", F.col("steps").alias("depth"))
+    leaves = reduce(DataFrame.union, done).join(inner, KEY, "left_anti").withColumn("branch", F.row_number().over(rank))
+    path = stored(leaves.where(F.col("branch") <= branches).select(
+        "tree", F.col("node").alias("leaf"), "branch", "node", F.col("steps").alias("depth")), "reply-paths")
     for i in reversed(range(len(jumps))):
         # Every distance is one sum of falling powers of two, so each message is listed once.
         higher = path.join(jumps[i], KEY).select("tree", "leaf", "branch", F.col("up").alias("node"),
                                                  (F.col("depth") - (1 << i)).alias("depth"))
-        path = stored(path.union(higher), "reply-paths")  # otherwise the plan would double each time
+        path = path.union(stored(higher, "reply-paths"))  # stored, or the plan would double each time
     return path
 
 
