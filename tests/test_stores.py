@@ -189,3 +189,33 @@ def test_standing_triage_follows_late_events_and_deletions(spark, scratch):
     _tables(spark, root, file_events=([_event(8, "c.png", "created", 7)], EVENTS))
     assert run() == first | {"c.png": (3, "others", "empty")}
     assert run() == first | {"c.png": (3, "others", "empty")}
+
+
+#: The longest name that a local file may have.
+LONG_NAME = "x" * 251 + ".pdf"
+
+
+@pytest.fixture()
+def long_named(spark, scratch):
+    """Tables about one lease with the longest possible name; the model's reply is made up."""
+    path = f"s3://triage-inbox/{LONG_NAME}"
+    _tables(spark, scratch, taxonomy=TAXONOMY_TABLE,
+            doc_files=([(1, path, None, 4, bytearray(b"data"))],
+                       "file_id long, path string, modification_time timestamp, length long, content binary"),
+            doc_units=([(1, 0, "lease contract", "page")], UNITS),
+            verdict_log=([(1, 1, 1, 0.9, "", "ok", None)], "file_id long, run_id int, category_id long, confidence double, "
+                         "explanation string, status string, logged_at timestamp"),
+            model_replies=([(1, 1, 1, '{"category_id": 1, "confidence": 0.9, "explanation": ""}')],
+                           "file_id long, attempt int, reply_id long, reply string"),
+            path_requests=([(7, path)], "request_id long, path string"))
+    return scratch
+
+
+def _copied(base):
+    return os.listdir(os.path.join(base, "contracts"))
+
+
+def test_a_file_with_the_longest_name_is_routed(spark, long_named):
+    base = os.path.join(long_named, "sorted")
+    assert triage.route_files(spark, long_named, base).count() == 1
+    assert _copied(base) == [LONG_NAME]
