@@ -219,3 +219,10 @@ def test_a_file_with_the_longest_name_is_routed(spark, long_named):
     base = os.path.join(long_named, "sorted")
     assert triage.route_files(spark, long_named, base).count() == 1
     assert _copied(base) == [LONG_NAME]
+
+
+def test_a_folder_is_sorted_with_the_longest_names(spark, scratch):
+    _write(os.path.join(scratch, "inbox", LONG_NAME), b"%PDF-stub\nlease")
+    base = os.path.join(scratch, "sorted")
+    folder_triage.sort_tree(spark, os.path.join(scratch, "inbox"), base, _taxonomy(spark), _lexicon(spark))
+    assert _copied(base) == [LONG_NAME]
