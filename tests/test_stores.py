@@ -226,3 +226,8 @@ def test_a_folder_is_sorted_with_the_longest_names(spark, scratch):
     base = os.path.join(scratch, "sorted")
     folder_triage.sort_tree(spark, os.path.join(scratch, "inbox"), base, _taxonomy(spark), _lexicon(spark))
     assert _copied(base) == [LONG_NAME]
+
+
+def test_the_store_index_has_the_longest_names(spark, long_named):
+    assert [(r.category, r.file, r.length) for r in published_tables.sorted_store_index(spark, long_named).collect()] == [
+        ("contracts", LONG_NAME, 4)]
