@@ -10,7 +10,7 @@ import pytest
 
 from docsift.models import chat as CH
 from docsift.operators import prompts as PR
-from docsift.plans import corpus_reports, folder_triage, published_tables, triage
+from docsift.plans import corpus_reports, folder_triage, model_jobs, published_tables, triage
 from docsift.sinks import copies, versions
 from docsift.sinks.csv import read_csv, write_csv
 from docsift.sources import folders
@@ -231,3 +231,9 @@ def test_a_folder_is_sorted_with_the_longest_names(spark, scratch):
 def test_the_store_index_has_the_longest_names(spark, long_named):
     assert [(r.category, r.file, r.length) for r in published_tables.sorted_store_index(spark, long_named).collect()] == [
         ("contracts", LONG_NAME, 4)]
+
+
+def test_a_listed_folder_is_triaged_with_the_longest_names(spark, long_named):
+    base = os.path.join(long_named, "sorted")
+    assert [r.category for r in model_jobs.triage_directory(spark, long_named, "s3://triage-inbox/", base=base).collect()] == ["contracts"]
+    assert _copied(base) == [LONG_NAME]
