@@ -237,3 +237,9 @@ def test_a_listed_folder_is_triaged_with_the_longest_names(spark, long_named):
     base = os.path.join(long_named, "sorted")
     assert [r.category for r in model_jobs.triage_directory(spark, long_named, "s3://triage-inbox/", base=base).collect()] == ["contracts"]
     assert _copied(base) == [LONG_NAME]
+
+
+def test_named_paths_are_triaged_with_the_longest_names(spark, long_named):
+    base = os.path.join(long_named, "sorted")
+    assert [r.category for r in model_jobs.triage_paths(spark, long_named, base=base).collect()] == ["contracts"]
+    assert _copied(base) == [LONG_NAME]
