@@ -243,3 +243,9 @@ def test_named_paths_are_triaged_with_the_longest_names(spark, long_named):
     base = os.path.join(long_named, "sorted")
     assert [r.category for r in model_jobs.triage_paths(spark, long_named, base=base).collect()] == ["contracts"]
     assert _copied(base) == [LONG_NAME]
+
+
+def test_recorded_replies_are_replayed_with_the_longest_names(spark, long_named):
+    base = os.path.join(long_named, "sorted")
+    assert [r.category for r in triage.triage_recorded_replies(spark, long_named, base=base).collect()] == ["contracts"]
+    assert _copied(base) == [LONG_NAME]
