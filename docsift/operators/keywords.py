@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 LETTERS = r"\p{L}+"
 DIGITS = 9
+#: Bytes of text whose terms one task counts, about.
+TASK_BYTES = 16 << 20
+#: Rows that one task ranks, about.
+TASK_TERMS = 1 << 20
 
 
 def term_counts(units: DataFrame) -> DataFrame:
@@ -14,9 +18,13 @@ def term_counts(units: DataFrame) -> DataFrame:
 
     Terms are runs of letters, lower-cased, within one unit. Copies of a unit
     count once. Occurrences are summed before they are shuffled, so a file of any
-    size is never gathered.
+    size is never gathered. A larger table has more tasks, not larger ones: the terms
+    that a task holds take many times the memory of its text.
     """
-    rows = units.where("pos is not null and text is not null").select("file_id", "pos", "text").distinct()
+    rows = units.where("pos is not null and text is not null").select("file_id", "pos", "text")
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    tasks = max(size // TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.repartition(tasks, "file_id", "pos", "text").distinct()
     terms = rows.select("file_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), 0)).alias("term"))
     return terms.groupBy("file_id", F.lower("term").alias("term")).agg(F.count("*").alias("occurrences"))
 
@@ -25,15 +33,16 @@ def keywords(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` terms of each file with the highest ``occurrences * ln(N / d)``.
 
     ``N`` is the number of files with terms and ``d`` that of files with this term.
-    Each task keeps at most ``k`` terms of a file before they are shuffled. Store
-    ``counts``, which is read several times.
+    All terms of a file are ranked in one task; a larger table has more tasks, not
+    larger ones. Store ``counts``, which is read several times.
     """
+    tasks = max(counts.count() // TASK_TERMS, counts.sparkSession.sparkContext.defaultParallelism)
     files = counts.select("file_id").distinct().count()
     spread = counts.groupBy("term").agg(F.count("*").alias("files"))
     score = F.round(F.col("occurrences") * F.log(F.lit(float(files)) / F.col("files")), DIGITS)
     best = Window.partitionBy("file_id").orderBy(F.desc("score"), "term")
     return (counts.join(spread, "term").select("file_id", "term", "occurrences", score.alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .repartition(tasks, "file_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("file_id", "rank", "term", "occurrences", "score"))
 
 

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from docsift.operators import classify
+from docsift.operators import classify, keywords
 from docsift.plans import feed_reports, file_reports, text_jobs, unit_reports, verdict_reports
 from docsift.tables import read_table
 
@@ -60,3 +60,14 @@ def test_a_large_lexicon_is_broadcast_too(spark, odd, scratch):
 def test_review_queue_limits_each_category_before_the_shuffle(spark, sf001):
     plan = _plan(verdict_reports.low_confidence_review(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_keywords_of_more_text_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "TASK_BYTES", 10)
+    monkeypatch.setattr(keywords, "TASK_TERMS", 2)
+    units = spark.createDataFrame([(i, 0, f"lease rent {'a' * i}") for i in range(1, 41)], "file_id long, pos int, text string")
+    counts = keywords.term_counts(units)
+    assert f"hashpartitioning(file_id, pos, text, {sum(11 + i for i in range(1, 41)) // 10})" in re.sub(r"#\d+L?", "", _plan(counts))
+    best = keywords.keywords(counts, 1)
+    assert "hashpartitioning(file_id, 60)" in re.sub(r"#\d+L?", "", _plan(best))
+    assert {r.file_id: r.term for r in best.collect()} == {i: "a" * i for i in range(1, 41)}
