@@ -14,7 +14,6 @@ what is left shows where the texts differ.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,16 +75,15 @@ def fingerprint_likeness(one: str | None, other: str | None) -> float | None:
     return 2 * same / (2 * same + left.total() + right.total())
 
 
+# Functions of one batch, not of an iterator: Spark runs those of several columns in one Python worker.
 @F.arrow_udf(StringType())
-def _fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        yield pa.array([merkle_fingerprint(text.as_py()) for text in texts], pa.string())
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array([merkle_fingerprint(text.as_py()) for text in texts], pa.string())
 
 
 @F.arrow_udf(DoubleType())
-def _likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for ones, others in batches:
-        yield pa.array(map(fingerprint_likeness, ones.to_pylist(), others.to_pylist()), pa.float64())
+def _likeness(ones: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array([fingerprint_likeness(one.as_py(), other.as_py()) for one, other in zip(ones, others)], pa.float64())
 
 
 def fingerprint(text: Column | str) -> Column:

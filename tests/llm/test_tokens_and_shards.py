@@ -95,3 +95,8 @@ def test_fingerprints_tell_where_texts_differ(spark):
     assert fingerprint_likeness(merkle_fingerprint(""), merkle_fingerprint("x")) == 0
     got = spark.createDataFrame([(None,), ("",), ("x\n" * 9,)], "t string").select(fingerprint("t").alias("f")).collect()
     assert [row.f for row in got] == [merkle_fingerprint(""), merkle_fingerprint(""), merkle_fingerprint("x\n" * 9)]
+
+
+def test_fingerprints_of_several_columns_share_a_worker(spark):
+    rows = spark.createDataFrame([("a", "b")], "x string, y string").select(fingerprint("x").alias("f"), fingerprint("y").alias("g"))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
