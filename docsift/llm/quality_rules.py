@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from docsift.llm.shingles import text_slices, word_hashes
 from docsift.llm.storage import stored
+from docsift.llm.workers import release
 
 #: Labelled texts, about, that a model is fitted on at most.
 MAX_LABELLED = 20_000
@@ -74,6 +75,7 @@ def statistics_of(column: pa.Array) -> pa.StructArray:
 
 @F.arrow_udf(TYPE)
 def _statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    release()
     for batch in batches:
         yield statistics_of(batch)
 
