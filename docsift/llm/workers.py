@@ -11,6 +11,8 @@ from collections.abc import Callable, Hashable
 from functools import lru_cache
 from typing import TypeVar
 
+import pyarrow as pa
+
 Kept = TypeVar("Kept")
 
 
@@ -21,5 +23,6 @@ def only(make: Callable[..., Kept], *arguments: Hashable) -> Kept:
 
 
 def release() -> None:
-    """Drop the object that is kept."""
+    """Drop the object that is kept, and return the memory of earlier batches to the system."""
     only.cache_clear()
+    pa.default_memory_pool().release_unused()

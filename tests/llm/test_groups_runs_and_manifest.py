@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from docsift.llm import similar_fingerprints, table_manifest
 from docsift.llm.components import connected_components
 from docsift.llm.similar_fingerprints import fingerprint_links, similar_groups, simhash
+from docsift.llm.storage import stored
 from docsift.llm.table_manifest import folded, proof_text, row_digest
 from docsift.llm.word_runs import find_word_runs, word_runs
 
@@ -41,6 +42,20 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_small_tables_are_stored_in_few_files(spark):
+    changed = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        table = stored(spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count(), "small-table")
+        assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism
+        assert sorted(map(tuple, table.collect())) == [(key, 2) for key in range(500)]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_similar_groups_equal_brute_force(spark):
     # Made-up texts: copies with more and more words changed, and odd rows.
     rng, rows = random.Random(6), []
