@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsift.llm.shingles import text_slices
 from docsift.llm.workers import only, release
 
 TABLE_WORDS = 500_000
@@ -133,6 +134,23 @@ def id_lists(texts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *texts])))
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], encode: Callable[[str], np.ndarray],
+                    decode: Callable[[list[int]], str] | None = None) -> Iterator[pa.RecordBatch]:
+    """``id, tokens`` and with ``decode`` also ``decoded`` of every row of ``id, text``.
+
+    Spark hands over thousands of texts at once, whose words, ids and decoded texts
+    take several times their size. So about a megabyte of text is encoded at a time.
+    """
+    for batch in batches:
+        for row, _, offsets in text_slices(batch.column("text")):
+            part = batch.slice(row, len(offsets) - 1)
+            texts = [encode(text or "") for text in part.column("text").to_pylist()]
+            columns = {"id": part.column("id"), "tokens": id_lists(texts)}
+            if decode:
+                columns["decoded"] = pa.array([decode(ids.tolist()) if len(ids) else "" for ids in texts], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
                   decode: bool = False) -> DataFrame:
     """Encode each whole text with a SentencePiece model, exactly as the library does.
@@ -146,12 +164,8 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids, to_text = only(piece_encoder, model)
-        for batch in batches:
-            texts = [to_ids(text or "") for text in batch.column("text").to_pylist()]
-            columns = {"id": batch.column("id"), "tokens": id_lists(texts)}
-            if decode:
-                columns["decoded"] = pa.array([to_text(ids.tolist()) if len(ids) else "" for ids in texts], pa.string())
-            yield pa.RecordBatch.from_pydict(columns)
+        yield from encoded_batches(batches, to_ids, to_text if decode else None)
+        del to_ids, to_text
         release()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.llm.storage import stored
-from docsift.llm.workers import only
+from docsift.llm.workers import only, release
 from docsift.session import run_dir
 
 ORDER = 5
@@ -45,7 +45,7 @@ QUANTILE_ACCURACY = 100_000
 #: Letters from which a longer text makes the choice no more certain, and its entropy no steadier.
 CERTAIN_LETTERS, STEADY_LETTERS = 20, 100
 #: Sequences counted or looked up at once.
-BATCH_LETTERS = 1 << 20
+BATCH_LETTERS = 1 << 19
 
 UNKNOWN = "und"
 
@@ -272,6 +272,7 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
         F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int").alias("half"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         totals: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             owners = list(zip(batch.column("lang").to_pylist(), batch.column("half").to_pylist()))

@@ -7,6 +7,7 @@ would take an executor's memory.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable
 from functools import lru_cache
 from typing import TypeVar
@@ -26,3 +27,5 @@ def release() -> None:
     """Drop the object that is kept, and return the memory of earlier batches to the system."""
     only.cache_clear()
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps what was freed between live blocks
+        trim(0)

@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from docsift.llm.chunk_tokens import encode_pieces
+from docsift.llm.chunk_tokens import encode_pieces, encoded_batches
 from docsift.llm.fingerprints import differing_leaves, fingerprint, fingerprint_likeness, merkle_fingerprint
 from docsift.llm.shards import balanced_shards, even_cuts, greedy_cuts, smallest_capacity
 from docsift.llm.token_files import read_token_files, with_checksum, write_token_files
@@ -41,6 +42,17 @@ def test_last_stage_decodes_its_ids(spark):
     assert found == {1: (True, "Some plain words."), 2: (False, "")}
 
 
+def test_large_batches_are_encoded_in_parts():
+    texts = [None, "", *(f"{i} " * 50_000 for i in range(20))]  # made-up texts, 2.5 MB in all
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    parts = list(encoded_batches([batch], lambda text: np.arange(len(text), dtype=np.int32), lambda ids: str(len(ids))))
+    assert max(sum(len(texts[i] or "") for i in part["id"].to_pylist()) for part in parts) <= 1 << 20
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["id"] for row in rows] == list(range(len(texts)))
+    assert [len(row["tokens"]) for row in rows] == [len(text or "") for text in texts]
+    assert [row["decoded"] for row in rows] == [str(len(text)) if text else "" for text in texts]
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
