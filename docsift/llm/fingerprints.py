op6_merkle_fingerprints: texts of a batch are fingerprinted together

Symptom: fingerprinting documents used 938 CPU seconds per GB of input, 839 of them in Python workers.
Evidence: a profile showed that most time went into several dozen small NumPy calls for each text, and into power tables that were dropped and made again, not into the bytes of the text.
Fix: words, leaves, sections and roots of all texts in 64 KB of a column are hashed by the same few NumPy calls. Fingerprints are the same, also of null and empty texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 689 -> 480 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5988 -> 2020 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 136 -> 49 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 0.6 GB of input CPU 462 -> 243 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -14,6 +14,7 @@ what is left shows where the texts differ.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +22,62 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from docsift.llm.shingles import BYTE_VALUES, mix, powers, span_hashes, word_spans
+from docsift.llm.shingles import BYTE_VALUES, mix, powers, span_hashes, text_slices, word_spans
 
 #: One word in so many starts a new leaf inside a paragraph.
 LEAF_WORDS = 8
 #: One leaf in so many ends a section.
 SECTION_LEAVES = 8
+#: Bytes of text hashed at once: few, so that their hashes stay in a core's cache.
+SLICE_BYTES = 1 << 16
 RAW_BYTES = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 PLACE = 0xD6E8FEB86659FD93
 
 
-def _together(hashes: np.ndarray) -> np.uint64:
-    """One hash of a sequence of hashes."""
-    return mix((hashes * powers(PLACE, len(hashes))).sum(dtype=np.uint64)[None] + np.uint64(len(hashes)))[0]
+def _together(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """One hash of each run of hashes; ``firsts`` has the place where each run starts."""
+    sizes = np.diff(firsts, append=len(hashes))
+    places = np.arange(len(hashes)) - np.repeat(firsts, sizes)
+    factors = powers(PLACE, max(len(hashes), SLICE_BYTES))  # one table for all slices, so it is not made again
+    sums = np.add.reduceat(hashes * factors[places], firsts)
+    return mix(sums + sizes.astype(np.uint64))
 
 
-def merkle_fingerprint(text: str | None) -> str:
-    """The fingerprint of one text; null counts as empty, whose fingerprint is a root alone."""
-    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    if not len(data):
-        return "0" * 16
-    starts, ends = word_spans(data, np.array([0, len(data)]))
+def _slice_fingerprints(data: np.ndarray, offsets: np.ndarray) -> list[str]:
+    """The fingerprints of texts that lie one after another in ``data``."""
+    filled = np.diff(offsets) > 0
+    if not filled.any():
+        return ["0" * 16] * len(filled)
+    # A leaf starts with a text, after a line break and at a chosen word.
+    starts, ends = word_spans(data, offsets)
     chosen = span_hashes(data, starts, ends, BYTE_VALUES) % np.uint64(LEAF_WORDS) == 0
-    lines = np.flatnonzero(data[:-1] == ord("\n")) + 1
-    cuts = np.unique(np.concatenate([[0], lines, starts[chosen], [len(data)]]))
+    is_cut = np.concatenate([[False], data == ord("\n")])
+    is_cut[offsets] = is_cut[starts[chosen]] = True
+    cuts = np.flatnonzero(is_cut)
     leaves = span_hashes(data, cuts[:-1], cuts[1:], RAW_BYTES)
-    last = np.flatnonzero(leaves[:-1] % np.uint64(SECTION_LEAVES) == 0) + 1
-    bounds = [0, *last.tolist(), len(leaves)]
-    sections = np.array([_together(leaves[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], dtype=np.uint64)
+    # A section starts with a text and after a chosen leaf.
+    text_leaves = np.searchsorted(cuts, offsets)
+    is_bound = np.concatenate([[False], leaves % np.uint64(SECTION_LEAVES) == 0])
+    is_bound[text_leaves] = True
+    bounds = np.flatnonzero(is_bound)
+    sections = _together(leaves, bounds[:-1])
+    text_sections = np.searchsorted(bounds, text_leaves)
+    roots = np.zeros(len(filled), dtype=np.uint64)
+    roots[filled] = _together(sections, text_sections[:-1][filled])
+
     digits = (leaves >> np.uint64(32)).astype(">u4").tobytes().hex()
-    return f"{_together(sections):016x}" + "".join(
-        f"/{section:016x}:{digits[8 * a:8 * b]}" for section, a, b in zip(sections.tolist(), bounds[:-1], bounds[1:]))
+    branches = [f"/{section:016x}:{digits[8 * a:8 * b]}" for section, (a, b) in zip(sections.tolist(), pairwise(bounds.tolist()))]
+    return [f"{root:016x}" + "".join(branches[a:b]) for root, (a, b) in zip(roots.tolist(), pairwise(text_sections.tolist()))]
+
+
+def merkle_fingerprints(texts: pa.Array) -> list[str]:
+    """The fingerprint of each text; null counts as empty, whose fingerprint is a root alone."""
+    return [found for _, data, offsets in text_slices(texts, SLICE_BYTES) for found in _slice_fingerprints(data, offsets)]
+
+
+def merkle_fingerprint(text: str | None) -> str:
+    """The fingerprint of one text."""
+    return merkle_fingerprints(pa.array([text], pa.string()))[0]
 
 
 def differing_leaves(one: str, other: str) -> tuple[Counter, Counter, int]:
@@ -78,7 +104,7 @@ def fingerprint_likeness(one: str | None, other: str | None) -> float | None:
 # Functions of one batch, not of an iterator: Spark runs those of several columns in one Python worker.
 @F.arrow_udf(StringType())
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array([merkle_fingerprint(text.as_py()) for text in texts], pa.string())
+    return pa.array(merkle_fingerprints(texts), pa.string())
 
 
 @F.arrow_udf(DoubleType())

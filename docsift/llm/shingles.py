@@ -46,8 +46,8 @@ def powers(base: int, size: int) -> np.ndarray:
     return _powers(base, 1 << max(size - 1, 1).bit_length())[:size]
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into (first row, UTF-8 bytes, row offsets) of about ``SLICE_BYTES``."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into (first row, UTF-8 bytes, row offsets) of about ``size`` bytes."""
     if not len(column):
         return
     column = column.cast(pa.large_string()).fill_null("")
@@ -56,7 +56,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(column))
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end

@@ -1,16 +1,20 @@
 """Token ids, token files, shards and fingerprints, on small made-up rows."""
 
 import os
+import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from docsift.llm import fingerprints
 from docsift.llm.chunk_tokens import encode_pieces, encoded_batches
 from docsift.llm.fingerprints import differing_leaves, fingerprint, fingerprint_likeness, merkle_fingerprint
 from docsift.llm.shards import balanced_shards, even_cuts, greedy_cuts, smallest_capacity
+from docsift.llm.shingles import BASE, BYTE_VALUES, mix
 from docsift.llm.token_files import read_token_files, with_checksum, write_token_files
 from docsift.session import run_dir
 
@@ -109,6 +113,40 @@ def test_fingerprints_tell_where_texts_differ(spark):
     assert [row.f for row in got] == [merkle_fingerprint(""), merkle_fingerprint(""), merkle_fingerprint("x\n" * 9)]
 
 
+def plain_fingerprint(text):
+    """The fingerprint of one text, made byte by byte."""
+    def hashed(numbers, base, size=0):
+        total = size + sum(int(number) * pow(base, i, 1 << 64) for i, number in enumerate(numbers))
+        return int(mix(np.array([total % (1 << 64)], dtype=np.uint64))[0])
+
+    data = (text or "").encode()
+    if not data:
+        return "0" * 16
+    words = [word for word in re.finditer(rb"[^ \t\n\v\f\r]+", data)
+             if hashed(BYTE_VALUES[list(word[0])], BASE) % fingerprints.LEAF_WORDS == 0]
+    cuts = {0, len(data), *(line.end() for line in re.finditer(b"\n", data)), *(word.start() for word in words)}
+    sections = [[]]
+    for a, b in pairwise(sorted(cuts)):
+        if sections[-1] and sections[-1][-1] % fingerprints.SECTION_LEAVES == 0:
+            sections.append([])
+        sections[-1].append(hashed(fingerprints.RAW_BYTES[list(data[a:b])], BASE))
+    tops = [hashed(leaves, fingerprints.PLACE, len(leaves)) for leaves in sections]
+    return f"{hashed(tops, fingerprints.PLACE, len(tops)):016x}" + "".join(
+        f"/{top:016x}:" + "".join(f"{leaf >> 32:08x}" for leaf in leaves) for top, leaves in zip(tops, sections))
+
+
+def test_texts_are_fingerprinted_together(monkeypatch):
+    short = [None, "", *(f"Text {i}\nhas a few words, {i * i} in all\n" * (i % 5) for i in range(200)), "same", "same", None, ""]
+    texts = [*TEXTS, "\n", "\n\n a", *short]
+    assert fingerprints.merkle_fingerprints(pa.array(texts)) == [plain_fingerprint(text) for text in texts]
+    assert fingerprints.merkle_fingerprints(pa.array(texts)[3:9]) == [plain_fingerprint(text) for text in texts[3:9]]
+    assert fingerprints.merkle_fingerprints(pa.array([], pa.string())) == []
+    calls, find = [], fingerprints.word_spans
+    monkeypatch.setattr(fingerprints, "word_spans", lambda *slices: calls.append(slices) or find(*slices))
+    fingerprints.merkle_fingerprints(pa.array(short))
+    assert len(calls) == 1
+
+
 def test_fingerprints_of_several_columns_share_a_worker(spark):
     rows = spark.createDataFrame([("a", "b")], "x string, y string").select(fingerprint("x").alias("f"), fingerprint("y").alias("g"))
     assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
