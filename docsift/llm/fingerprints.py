op6_merkle_fingerprints: leaves of two fingerprints are compared in fewer steps

Symptom: after texts were hashed together, comparing fingerprints was the largest part of the Python time; the query used 311 CPU seconds per GB of input.
Evidence: comparing two fingerprints took 130 to 320 microseconds, mostly in joining each leaf from single letters and in walking through all leaves several times to subtract and intersect counts.
Fix: leaves are cut out of the text directly, and only those in both fingerprints are looked at again. Leaves, counts and likeness are the same, also of repeated leaves and missing fingerprints.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 689 -> 480 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5988 -> 2020 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 136 -> 49 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 0.6 GB of input CPU 462 -> 243 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -80,15 +80,29 @@ def merkle_fingerprint(text: str | None) -> str:
     return merkle_fingerprints(pa.array([text], pa.string()))[0]
 
 
+def _take_shared(one: Counter, other: Counter) -> dict[str, int]:
+    """Take what two counts have in common out of both."""
+    shared = {item: min(one[item], other[item]) for item in one.keys() & other.keys()}
+    for item, n in shared.items():
+        for counts in (one, other):
+            if counts[item] == n:
+                counts.pop(item)
+            else:
+                counts[item] -= n
+    return shared
+
+
+def _section_leaves(sections: Counter) -> Counter:
+    return Counter([section[i:i + 8] for section in sections.elements() for i in range(17, len(section), 8)])
+
+
 def differing_leaves(one: str, other: str) -> tuple[Counter, Counter, int]:
     """Leaves only in the one fingerprint, those only in the other, and how many are in both."""
     a, b = Counter(one.split("/")[1:]), Counter(other.split("/")[1:])
-    same = sum((len(section) - 17) // 8 * n for section, n in (a & b).items())
-    leaves = [Counter(leaf for section, n in branch.items() for _ in range(n)
-                      for leaf in map("".join, zip(*[iter(section[17:])] * 8)))
-              for branch in (a - b, b - a)]
-    same += sum((leaves[0] & leaves[1]).values())
-    return leaves[0] - leaves[1], leaves[1] - leaves[0], same
+    same = sum((len(section) - 17) // 8 * n for section, n in _take_shared(a, b).items())
+    left, right = _section_leaves(a), _section_leaves(b)
+    same += sum(_take_shared(left, right).values())
+    return left, right, same
 
 
 def fingerprint_likeness(one: str | None, other: str | None) -> float | None:

@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -147,6 +148,18 @@ def test_texts_are_fingerprinted_together(monkeypatch):
     assert len(calls) == 1
 
 
+def test_repeated_leaves_are_compared_by_their_number():
+    rng = np.random.default_rng(5)
+    lines = ["a few words\n", "others\n", "words in one more line\n", "a few words\nothers\n" * 8]
+    prints = [merkle_fingerprint("".join(rng.choice(lines, rng.integers(0, 30)))) for _ in range(300)]
+    for one, other in pairwise(prints):
+        a, b = (Counter(leaf for section in found.split("/")[1:] for leaf in re.findall("." * 8, section[17:])) for found in (one, other))
+        left, right, same = differing_leaves(one, other)
+        assert (dict(left), dict(right), same) == (dict(a - b), dict(b - a), (a & b).total())
+        assert fingerprint_likeness(one, other) == (1 if one == other else 2 * same / (a.total() + b.total()))
+    assert fingerprint_likeness(None, prints[0]) is fingerprint_likeness(prints[0], None) is None
+
+
 def test_fingerprints_of_several_columns_share_a_worker(spark):
     rows = spark.createDataFrame([("a", "b")], "x string, y string").select(fingerprint("x").alias("f"), fingerprint("y").alias("g"))
     assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
